@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 from quayside.operators import vessels as vs
 from quayside.operators import zones as zn
 from quayside.plans.vessels import parsed_feed
+from quayside.session import checkpoint_root
 from quayside.sources.tables import read_table
 
 
 class ZoneTables:
-    """Vertices, polygons, segments and the two join indexes, derived once per job."""
+    """Vertices, polygons, segments and the two join indexes, derived once per job.
+
+    The zone tables are small and fixed; each is checkpointed to the shared checkpoint
+    folder, so later joins read a short plan (array folds over a ring never re-derive the
+    ring per element) and a lost executor does not replay the derivation.
+    """
 
     def __init__(self, boundaries: DataFrame, radius_km: float = zn.RADIUS_KM,
                  slack_km: float = zn.SLACK_KM, segment_km: float = zn.SEGMENT_KM):
-        self.vertices = zn.parse_zone_vertices(boundaries)
-        self.zones = zn.build_zones(self.vertices)
-        self.segments = zn.segment_boundaries(self.zones, segment_km)
-        self.bands = zn.band_index(self.zones)
+        checkpoint_root(boundaries.sparkSession)
+        self.vertices = zn.parse_zone_vertices(boundaries).checkpoint()
+        self.zones = zn.build_zones(self.vertices).checkpoint()
+        self.segments = zn.segment_boundaries(self.zones, segment_km).checkpoint()
+        self.bands = zn.band_index(self.zones).checkpoint()
         self.radius_km = radius_km
         self.slack_km = slack_km
 
