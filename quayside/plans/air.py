@@ -116,3 +116,10 @@ SELECT line_id, pollutant, value,
          AS running_verdict
 FROM running
 """
+
+POLLUTANT_RUNNING_SUMMARY_SQL = _READINGS_SQL + """
+SELECT pollutant, count(*) AS n, avg(value) AS mean,
+       CASE WHEN count(*) >= 10000 THEN CASE WHEN avg(value) >= any_value(threshold) THEN 'Bad' ELSE 'Good' END END
+         AS verdict
+FROM judged GROUP BY pollutant
+"""

@@ -150,3 +150,13 @@ SELECT line_id,
   malformed
 FROM marked
 """
+
+STREAMING_CARRIER_MEAN_DELAYS_SQL = _FLIGHT_ROWS_SQL + """
+SELECT carrier, kind, count(*) AS n, avg(d) AS mean_delay
+FROM long_form WHERE d > 0 GROUP BY carrier, kind
+"""
+
+STREAMING_DAY_CARRIER_MEAN_DELAYS_SQL = _FLIGHT_ROWS_SQL + """
+SELECT day_of_week, carrier, kind, count(*) AS n, avg(d) AS mean_delay
+FROM long_form WHERE d > 0 GROUP BY day_of_week, carrier, kind
+"""

@@ -77,3 +77,32 @@ BATCH_WORD_COUNT_SQL = TOKENIZE_WORDS_SQL.replace(
 PREFIX_MESSAGES_SQL = _RECORDS_SQL + """
 SELECT msg_id, 'Kafka and Flink says: ' || value AS value FROM records WHERE value IS NOT NULL
 """
+
+_WINDOW_RECORDS_SQL = "WITH records AS (SELECT DISTINCT msg_id, recv_ts, value FROM sentence_feed)"
+
+WINDOWED_WORD_COUNT_SQL = _WINDOW_RECORDS_SQL + r"""
+, toks AS (
+  SELECT recv_ts, CASE WHEN regexp_full_match(value, ' +') THEN []::VARCHAR[]
+                       ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END AS t
+  FROM records WHERE value IS NOT NULL
+), exploded AS (SELECT recv_ts, unnest(t) AS word FROM toks)
+SELECT time_bucket(INTERVAL 1 SECOND, recv_ts) AS window_start,
+       time_bucket(INTERVAL 1 SECOND, recv_ts) + INTERVAL 1 SECOND AS window_end, word, count(*) AS n
+FROM exploded GROUP BY ALL
+"""
+
+TOPIC_WORD_COUNT_SQL = _WINDOW_RECORDS_SQL + r"""
+, toks AS (
+  SELECT recv_ts, string_split(regexp_replace('Kafka and Flink says: ' || value, ' +$', ''), ' ') AS t
+  FROM records WHERE value IS NOT NULL
+), exploded AS (SELECT recv_ts, unnest(t) AS word FROM toks)
+SELECT make_timestamp(CAST(floor(epoch_us(recv_ts) / 10000) AS BIGINT) * 10000) AS window_start,
+       make_timestamp(CAST(floor(epoch_us(recv_ts) / 10000) AS BIGINT) * 10000 + 10000) AS window_end,
+       word, count(*) AS n
+FROM exploded GROUP BY ALL
+"""
+
+TOPIC_PUBLISHER_SQL = """
+SELECT 'topic' AS topic, CAST(NULL AS VARCHAR) AS key, value
+FROM (SELECT DISTINCT msg_id, value FROM sentence_feed) WHERE value IS NOT NULL
+"""

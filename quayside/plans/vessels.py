@@ -112,3 +112,36 @@ FROM positions
 WHERE CAST(lat AS FLOAT) BETWEEN CAST(0 AS FLOAT) AND CAST(100 AS FLOAT)
   AND CAST(lon AS FLOAT) BETWEEN CAST(0 AS FLOAT) AND CAST(100 AS FLOAT)
 """
+
+READ_TOPIC_SQL = """
+SELECT DISTINCT msg_id, recv_ts, value FROM vessel_feed
+"""
+
+TOPIC_ARCHIVE_SQL = """
+SELECT value AS line FROM (SELECT DISTINCT msg_id, value FROM vessel_feed) WHERE value IS NOT NULL
+"""
+
+_ALERT_LINE_SQL = ("'Boat ' || mmsi || ' entered the zone with position ' || "
+                   + float_text_sql("CAST(lat AS FLOAT)") + " || ', ' || "
+                   + float_text_sql("CAST(lon AS FLOAT)")
+                   + " || ' at time ' || coalesce(time_text, '') || ' with speed over ground ' "
+                   + "|| coalesce(sog_text, '')")
+
+_IN_BOX_SQL = """
+  CAST(lat AS FLOAT) BETWEEN CAST(0 AS FLOAT) AND CAST(100 AS FLOAT)
+  AND CAST(lon AS FLOAT) BETWEEN CAST(0 AS FLOAT) AND CAST(100 AS FLOAT)
+"""
+
+FEED_BRANCHES_SQL = _MESSAGES_SQL + f"""
+SELECT 'raw' AS branch, msg_id, value AS line FROM fields WHERE value IS NOT NULL
+UNION ALL SELECT 'dynamic', msg_id, value FROM fields WHERE ais_type = 'dynamic'
+UNION ALL SELECT 'static', msg_id, value FROM fields WHERE ais_type = 'static'
+UNION ALL SELECT 'alert', msg_id, {_ALERT_LINE_SQL} FROM positions WHERE {_IN_BOX_SQL}
+"""
+
+BOX_SURVEILLANCE_SQL = _MESSAGES_SQL + f"""
+SELECT msg_id, mmsi, CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon,
+       coalesce(time_text, '') AS time_text, coalesce(sog_text, '') AS sog_text,
+       {_ALERT_LINE_SQL} AS message
+FROM positions WHERE {_IN_BOX_SQL}
+"""
