@@ -242,11 +242,36 @@ def segment_cell_index(vertices: DataFrame, segments: DataFrame, radius_km: floa
             .agg(F.sort_array(F.collect_list("s")).alias("segments")))
 
 
-def _join_cells(positions: DataFrame, index: DataFrame, array_col: str, cell_deg: float) -> DataFrame:
+def zone_circles(vertices: DataFrame) -> DataFrame:
+    """Per zone a bounding circle: the mean vertex and the largest distance to any vertex.
+
+    By the triangle inequality no vertex is closer to a point than its distance to the
+    centre less ``spread_km``, so one distance rules out a whole zone for far points.
+    """
+    centres = vertices.groupBy("zone_id").agg(F.avg("lat").alias("c_lat"), F.avg("lon").alias("c_lon"))
+    spread = (vertices.join(centres, "zone_id")
+              .groupBy("zone_id", "c_lat", "c_lon")
+              .agg(F.max(haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon")))
+                   .alias("spread_km")))
+    return spread
+
+
+def with_circles(index: DataFrame, circles: DataFrame) -> DataFrame:
+    """Attach each zone's bounding circle to its index rows."""
+    return index.join(circles, "zone_id")
+
+
+def _join_cells(positions: DataFrame, index: DataFrame, array_col: str, cell_deg: float,
+                reach_km: float | None = None) -> DataFrame:
     idx = _broadcast_index(index, F.size(array_col), INDEX_BROADCAST_MAX_ELEMENTS)
     cell_lat, cell_lon = _cell_of(F.col("lat"), F.col("lon"), cell_deg)
     pts = positions.withColumn("cell_lat", cell_lat).withColumn("cell_lon", cell_lon)
-    return pts.join(idx, ["cell_lat", "cell_lon"]).drop("cell_lat", "cell_lon")
+    joined = pts.join(idx, ["cell_lat", "cell_lon"]).drop("cell_lat", "cell_lon")
+    if reach_km is not None and "spread_km" in index.columns:
+        centre_km = haversine_km(F.col("lat"), F.col("lon"), F.col("c_lat"), F.col("c_lon"))
+        joined = joined.filter(centre_km - F.col("spread_km") < F.lit(reach_km + 1e-6))
+        joined = joined.drop("c_lat", "c_lon", "spread_km")
+    return joined
 
 
 def _no_match():
@@ -307,7 +332,7 @@ def zone_proximity_first_vertex(positions_df: DataFrame, vertex_index: DataFrame
 
     Only positions outside the zone alert. Adds ``zone_id, vertex_idx, distance_km``.
     """
-    joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg)
+    joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg, radius_km)
     m = first_vertex_within(F.col("lat"), F.col("lon"), F.col("vertices"), radius_km)
     hits = (joined.withColumn("_m", m).drop("vertices").filter(F.col("_m.vertex_idx").isNotNull())
             .withColumn("vertex_idx", F.col("_m.vertex_idx"))
@@ -319,7 +344,7 @@ def nearest_zone_vertex(positions_df: DataFrame, vertex_index: DataFrame, bands:
                         radius_km: float = RADIUS_KM, cell_deg: float = CELL_DEG,
                         band_deg: float = BAND_DEG, key: str = "msg_id") -> DataFrame:
     """Per position and zone: the nearest vertex under ``radius_km`` (outside the zone only)."""
-    joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg)
+    joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg, radius_km)
     m = nearest_vertex_within(F.col("lat"), F.col("lon"), F.col("vertices"), radius_km)
     hits = (joined.withColumn("_m", m).drop("vertices").filter(F.col("_m.vertex_idx").isNotNull())
             .withColumn("vertex_idx", F.col("_m.vertex_idx"))
@@ -333,7 +358,7 @@ def zone_proximity_segmented(positions_df: DataFrame, segment_index: DataFrame,
                              key: str = "msg_id") -> DataFrame:
     """Filter-and-refine proximity: representatives first, single vertices only in the band
     from ``radius_km`` to ``radius_km + slack_km``. Outside positions only."""
-    joined = _join_cells(positions_df, segment_index, "segments", cell_deg)
+    joined = _join_cells(positions_df, segment_index, "segments", cell_deg, radius_km + slack_km)
     m = first_segment_match(F.col("lat"), F.col("lon"), F.col("segments"), radius_km, slack_km)
     hits = (joined.withColumn("_m", m).drop("segments").filter(F.col("_m.vertex_idx").isNotNull())
             .withColumn("vertex_idx", F.col("_m.vertex_idx"))

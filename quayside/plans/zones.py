@@ -9,7 +9,7 @@ from quayside.operators import vessels as vs
 from quayside.operators import zones as zn
 from quayside.plans.vessels import parsed_feed
 from quayside.session import checkpoint_root
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, table_path
 
 
 class ZoneTables:
@@ -27,18 +27,45 @@ class ZoneTables:
         self.zones = zn.build_zones(self.vertices).checkpoint()
         self.segments = zn.segment_boundaries(self.zones, segment_km).checkpoint()
         self.bands = zn.band_index(self.zones).checkpoint()
+        self.circles = zn.zone_circles(self.vertices).checkpoint()
         self.radius_km = radius_km
         self.slack_km = slack_km
+        self._vertex_index = None
+        self._segment_index = None
 
     def vertex_index(self) -> DataFrame:
-        return zn.vertex_cell_index(self.vertices, self.radius_km)
+        if self._vertex_index is None:
+            self._vertex_index = zn.with_circles(
+                zn.vertex_cell_index(self.vertices, self.radius_km), self.circles).checkpoint()
+        return self._vertex_index
 
     def segment_index(self) -> DataFrame:
-        return zn.segment_cell_index(self.vertices, self.segments, self.radius_km, self.slack_km)
+        if self._segment_index is None:
+            self._segment_index = zn.with_circles(
+                zn.segment_cell_index(self.vertices, self.segments, self.radius_km, self.slack_km),
+                self.circles).checkpoint()
+        return self._segment_index
+
+
+_PREPARED: dict[tuple, ZoneTables] = {}
+
+
+def _file_signature(spark: SparkSession, path: str) -> tuple:
+    """Modification time and length of a file or folder, so changed boundaries rebuild."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(hpath)
+    return fs.getFileStatus(hpath).getModificationTime(), summary.getLength(), summary.getFileCount()
 
 
 def zone_tables(spark: SparkSession, folder: str) -> ZoneTables:
-    return ZoneTables(read_table(spark, folder, "zone_boundaries"))
+    """Zone tables for the boundaries in ``folder``, prepared once per session and file state."""
+    path = table_path(folder, "zone_boundaries")
+    key = (spark.sparkContext.applicationId, path, _file_signature(spark, path))
+    if key not in _PREPARED:
+        _PREPARED[key] = ZoneTables(read_table(spark, folder, "zone_boundaries"))
+    return _PREPARED[key]
 
 
 def _positions(spark: SparkSession, folder: str) -> DataFrame:
