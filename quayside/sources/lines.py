@@ -33,16 +33,18 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False,
 
     ``file_name`` is the path relative to ``path``; ``value`` is the line without ``\\n`` or
     ``\\r\\n``. Empty lines are kept; a last line without a newline still counts. With
-    ``streaming=True`` new files are read as they land, each file whole within one batch.
+    ``streaming=True`` new files are read as they land, each file whole within one batch
+    (so a streamed file must fit in one task; batch reads split large files).
     """
     root_uri = qualified_path(spark, path)
     if streaming:
-        reader = spark.readStream.option("wholetext", "true").option("recursiveFileLookup", "true")
+        reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+                  .schema("path string, modificationTime timestamp, length long, content binary"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        files = reader.text(path).select(
-            _relative_name(F.col("_metadata.file_path"), root_uri).alias("file_name"),
-            F.split(F.col("value"), "\n", -1).alias("parts"))
+        files = reader.load(path).select(
+            _relative_name(F.col("path"), root_uri).alias("file_name"),
+            F.split(F.decode(F.col("content"), "UTF-8"), "\n", -1).alias("parts"))
         # A file ending in a newline leaves one empty element after it, which is no line.
         files = files.select("file_name", F.when(
             (F.size("parts") > 0) & (F.element_at("parts", -1) == ""),
