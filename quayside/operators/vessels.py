@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.once import with_columns_once
 from quayside.functions.text import decimal_text
 
 #: Keys read from a vessel message; all as text, typed afterwards.
@@ -43,31 +44,33 @@ def parse_vessel_json(feed: DataFrame, value_col: str = "value") -> DataFrame:
     is_object = (v.isNotNull() & (F.trim(v) != "") & F.col("_j").isNotNull()
                  & F.col("_j._corrupt_record").isNull() & F.json_object_keys(v).isNotNull())
     ais_type = F.col("_j._ais_type")
-    mmsi = _number_text(v, "mmsi", F.col("_j.mmsi"))
+    mmsi = F.when(F.col("_j.mmsi").isNotNull(), _number_text(v, "mmsi", F.col("_j.mmsi")))
     lat = F.col("_j.x").try_cast("double")
     lon = F.col("_j.y").try_cast("double")
     sog_text = _number_text(v, "sog", F.col("_j.sog"))
     time_text = _number_text(v, "tagblock_timestamp", F.col("_j.tagblock_timestamp"))
-    error = (F.when(~is_object, F.lit("not a JSON object"))
-             .when(F.col("_j.mmsi").isNull(), F.lit("mmsi missing"))
-             .when((ais_type == "dynamic") & (lat.isNull() | lon.isNull()),
+    texts = with_columns_once(staged, {
+        "_is_object": is_object, "_type": ais_type, "_mmsi": mmsi, "_lat": lat, "_lon": lon,
+        "_sog_text": sog_text, "_time_text": time_text}, keep=feed.columns)
+    error = (F.when(~F.col("_is_object"), F.lit("not a JSON object"))
+             .when(F.col("_mmsi").isNull(), F.lit("mmsi missing"))
+             .when((F.col("_type") == "dynamic") & (F.col("_lat").isNull() | F.col("_lon").isNull()),
                    F.lit("dynamic message without numeric x and y")))
     ok = error.isNull()
-    keep = [c for c in feed.columns]
-    return staged.select(
-        *keep,
-        F.when(ok, mmsi).alias("mmsi"),
-        F.when(ok, ais_type).alias("ais_type"),
-        F.when(ok, lat).alias("lat"),
-        F.when(ok, lon).alias("lon"),
-        F.when(ok, sog_text.try_cast("double")).alias("sog"),
-        F.when(ok, F.timestamp_seconds(time_text.try_cast("double"))).alias("ts"),
-        F.when(ok, F.coalesce(sog_text, F.lit(""))).alias("sog_text"),
-        F.when(ok, F.coalesce(time_text, F.lit(""))).alias("time_text"),
-        is_object.alias("is_object"),
+    return texts.select(
+        *feed.columns,
+        F.when(ok, F.col("_mmsi")).alias("mmsi"),
+        F.when(ok, F.col("_type")).alias("ais_type"),
+        F.when(ok, F.col("_lat")).alias("lat"),
+        F.when(ok, F.col("_lon")).alias("lon"),
+        F.when(ok, F.col("_sog_text").try_cast("double")).alias("sog"),
+        F.when(ok, F.timestamp_seconds(F.col("_time_text").try_cast("double"))).alias("ts"),
+        F.when(ok, F.coalesce(F.col("_sog_text"), F.lit(""))).alias("sog_text"),
+        F.when(ok, F.coalesce(F.col("_time_text"), F.lit(""))).alias("time_text"),
+        F.col("_is_object").alias("is_object"),
         (~ok).alias("malformed"),
         error.alias("error"),
-        F.when(is_object, ais_type).alias("_type_of_object"))
+        F.when(F.col("_is_object"), F.col("_type")).alias("_type_of_object"))
 
 
 def of_type(parsed: DataFrame, ais_type: str) -> DataFrame:

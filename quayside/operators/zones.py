@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.once import with_columns_once
 from quayside.functions.geo import crosses_east_ray, haversine_km, lat_reach_deg, lon_reach_deg
 
 RADIUS_KM = 100.0
@@ -279,6 +280,15 @@ def _no_match():
                     F.lit(None).cast("double").alias("distance_km"))
 
 
+def _matches(joined: DataFrame, match: Column, array_col: str) -> DataFrame:
+    """Rows whose fold found a vertex, with ``vertex_idx`` and ``distance_km`` (fold run once)."""
+    keep = [c for c in joined.columns if c != array_col]
+    once = with_columns_once(joined, {"_m": match}, keep=keep)
+    return (once.filter(F.col("_m.vertex_idx").isNotNull())
+            .select(*keep, F.col("_m.vertex_idx").alias("vertex_idx"),
+                    F.col("_m.distance_km").alias("distance_km")))
+
+
 def first_vertex_within(lat: Column, lon: Column, vertices: Column, radius_km: float,
                         inclusive: bool = False) -> Column:
     """First vertex (in array order) under ``radius_km`` (or at most, when ``inclusive``).
@@ -334,9 +344,7 @@ def zone_proximity_first_vertex(positions_df: DataFrame, vertex_index: DataFrame
     """
     joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg, radius_km)
     m = first_vertex_within(F.col("lat"), F.col("lon"), F.col("vertices"), radius_km)
-    hits = (joined.withColumn("_m", m).drop("vertices").filter(F.col("_m.vertex_idx").isNotNull())
-            .withColumn("vertex_idx", F.col("_m.vertex_idx"))
-            .withColumn("distance_km", F.col("_m.distance_km")).drop("_m"))
+    hits = _matches(joined, m, "vertices")
     return not_inside_pair(hits, bands, band_deg, key)
 
 
@@ -346,9 +354,7 @@ def nearest_zone_vertex(positions_df: DataFrame, vertex_index: DataFrame, bands:
     """Per position and zone: the nearest vertex under ``radius_km`` (outside the zone only)."""
     joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg, radius_km)
     m = nearest_vertex_within(F.col("lat"), F.col("lon"), F.col("vertices"), radius_km)
-    hits = (joined.withColumn("_m", m).drop("vertices").filter(F.col("_m.vertex_idx").isNotNull())
-            .withColumn("vertex_idx", F.col("_m.vertex_idx"))
-            .withColumn("distance_km", F.col("_m.distance_km")).drop("_m"))
+    hits = _matches(joined, m, "vertices")
     return not_inside_pair(hits, bands, band_deg, key)
 
 
@@ -360,9 +366,7 @@ def zone_proximity_segmented(positions_df: DataFrame, segment_index: DataFrame,
     from ``radius_km`` to ``radius_km + slack_km``. Outside positions only."""
     joined = _join_cells(positions_df, segment_index, "segments", cell_deg, radius_km + slack_km)
     m = first_segment_match(F.col("lat"), F.col("lon"), F.col("segments"), radius_km, slack_km)
-    hits = (joined.withColumn("_m", m).drop("segments").filter(F.col("_m.vertex_idx").isNotNull())
-            .withColumn("vertex_idx", F.col("_m.vertex_idx"))
-            .withColumn("distance_km", F.col("_m.distance_km")).drop("_m"))
+    hits = _matches(joined, m, "segments")
     return not_inside_pair(hits, bands, band_deg, key)
 
 
