@@ -38,7 +38,7 @@ def parse_flights(lines: DataFrame, line_col: str = "line") -> DataFrame:
     fields or a non-integer day is ``malformed`` and keeps only its id, so callers can
     quarantine it. Works on streams as well as batches (a narrow, stateless projection).
     """
-    text = F.regexp_replace(F.col(line_col), r"\s+$", "")
+    text = F.rtrim(F.col(line_col), F.lit(" \t\r\n\f\u000b"))
     parsed = lines.filter(~F.col(line_col).contains(HEADER_MARK)).select(
         *[c for c in ("line_id",) if c in lines.columns],
         F.split(text, ",", -1).alias("f"))
