@@ -64,7 +64,9 @@ def late_data_word_count_job(spark: SparkSession, records: DataFrame, out: str,
 
     One watermark, ``watermark`` behind the newest producer time seen, serves both the
     de-duplication (copies share ``sent_ts``) and the windows: records older than it are
-    dropped, and each window is written once, when the watermark passes its end.
+    dropped, and each window is written once, when the watermark passes its end. Windows
+    still open when the input stops are written by a later trigger that moves the
+    watermark past them.
     """
     recs = text.distinct_records(records, time_col="sent_ts", watermark=watermark).select(
         "msg_id", "sent_ts", "value")
