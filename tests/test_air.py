@@ -5,6 +5,9 @@ from quayside.operators import air
 from quayside.plans import air as plans
 
 
+# Sensor lines here are made up for the test, including deliberately malformed ones.
+
+
 def sensor_lines(spark, rows):
     return spark.createDataFrame(
         [(i, f, n, line) for i, (f, n, line) in enumerate(rows)],

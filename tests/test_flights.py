@@ -9,6 +9,9 @@ HEADER = ("Year,Month,DayofMonth,DayOfWeek,DepTime,CRSDepTime,ArrTime,CRSArrTime
           "LateAircraftDelay")
 
 
+# Flight lines here are made up for the test, including a deliberately short line.
+
+
 def flight(day, carrier, arr, dep, causes=("NA",) * 5):
     f = [""] * 29
     f[3], f[8], f[14], f[15] = str(day), carrier, str(arr), str(dep)

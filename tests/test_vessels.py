@@ -1,6 +1,9 @@
 from quayside.operators import vessels as vs
 
 
+# Vessel messages here are made up for the test, including deliberately broken JSON.
+
+
 def feed(spark, values):
     return spark.createDataFrame(list(enumerate(values)), "msg_id long, value string")
 
