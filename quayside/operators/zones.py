@@ -205,19 +205,46 @@ def _cover_cells(lat: Column, lon: Column, reach_km: float, cell_deg: float) ->
         cols, lambda c: F.struct(r.alias("cell_lat"), c.alias("cell_lon")))))
 
 
+#: Vertices per chunk of a cell's ordered vertex list; each chunk carries a bounding circle.
+CHUNK_VERTICES = 64
+
+
+def chunk_vertices(vertices: Column, chunk: int = CHUNK_VERTICES) -> Column:
+    """Split an ordered vertex array into chunks, each with a centre and a radius (km).
+
+    The centre is the chunk's middle vertex and the radius its largest distance to any
+    vertex of the chunk, so a point farther than ``radius + r`` from the centre has no
+    vertex of the chunk within ``r``.
+    """
+    n = F.size(vertices)
+    starts = F.sequence(F.lit(0), F.greatest(F.ceil(n / F.lit(chunk)).cast("int") - 1, F.lit(0)))
+
+    def one(c):
+        part = F.slice(vertices, c * chunk + 1, F.lit(chunk))
+        mid = F.get(part, F.floor(F.size(part) / 2).cast("int"))
+        radius = F.aggregate(part, F.lit(0.0), lambda acc, v: F.greatest(
+            acc, haversine_km(mid["lat"], mid["lon"], v["lat"], v["lon"])))
+        return F.struct(mid["lat"].alias("c_lat"), mid["lon"].alias("c_lon"), radius.alias("r_km"),
+                        part.alias("vertices"))
+    return F.transform(starts, one)
+
+
 def vertex_cell_index(vertices: DataFrame, radius_km: float = RADIUS_KM,
                       cell_deg: float = CELL_DEG) -> DataFrame:
     """Per zone and grid cell, the vertices within ``radius_km`` reach, in boundary order.
 
-    Columns ``zone_id, cell_lat, cell_lon, vertices`` (array of ``vertex_idx, lat, lon``).
-    Any vertex closer than ``radius_km`` to a point is listed in the point's cell.
+    Columns ``zone_id, cell_lat, cell_lon, vertices, chunks``: ``vertices`` is the ordered
+    array of ``vertex_idx, lat, lon``; ``chunks`` holds the same vertices in ordered runs
+    with bounding circles, so a scan can skip far runs. Any vertex closer than
+    ``radius_km`` to a point is listed in the point's cell.
     """
     cover = _cover_cells(F.col("lat"), F.col("lon"), radius_km, cell_deg)
-    return (vertices.select("zone_id", F.struct("vertex_idx", "lat", "lon").alias("v"),
-                            F.explode(cover).alias("cell"))
-            .groupBy("zone_id", F.col("cell.cell_lat").alias("cell_lat"),
-                     F.col("cell.cell_lon").alias("cell_lon"))
-            .agg(F.sort_array(F.collect_list("v")).alias("vertices")))
+    cells = (vertices.select("zone_id", F.struct("vertex_idx", "lat", "lon").alias("v"),
+                             F.explode(cover).alias("cell"))
+             .groupBy("zone_id", F.col("cell.cell_lat").alias("cell_lat"),
+                      F.col("cell.cell_lon").alias("cell_lon"))
+             .agg(F.sort_array(F.collect_list("v")).alias("vertices")))
+    return cells.withColumn("chunks", chunk_vertices(F.col("vertices")))
 
 
 def segment_cell_index(vertices: DataFrame, segments: DataFrame, radius_km: float = RADIUS_KM,
@@ -264,7 +291,11 @@ def with_circles(index: DataFrame, circles: DataFrame) -> DataFrame:
 
 def _join_cells(positions: DataFrame, index: DataFrame, array_col: str, cell_deg: float,
                 reach_km: float | None = None) -> DataFrame:
-    idx = _broadcast_index(index, F.size(array_col), INDEX_BROADCAST_MAX_ELEMENTS)
+    if array_col == "chunks":
+        size = F.aggregate(F.col("chunks"), F.lit(0), lambda acc, c: acc + F.size(c["vertices"]))
+    else:
+        size = F.size(array_col)
+    idx = _broadcast_index(index, size, INDEX_BROADCAST_MAX_ELEMENTS)
     cell_lat, cell_lon = _cell_of(F.col("lat"), F.col("lon"), cell_deg)
     pts = positions.withColumn("cell_lat", cell_lat).withColumn("cell_lon", cell_lon)
     joined = pts.join(idx, ["cell_lat", "cell_lon"]).drop("cell_lat", "cell_lon")
@@ -304,6 +335,29 @@ def first_vertex_within(lat: Column, lon: Column, vertices: Column, radius_km: f
     return F.aggregate(vertices, _no_match(), step)
 
 
+def first_vertex_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km: float) -> Column:
+    """``first_vertex_within`` over chunked vertices: chunks whose circle is out of reach,
+    and every chunk after the match, are passed over without computing vertex distances."""
+    def step(acc, ch):
+        reach = haversine_km(lat, lon, ch["c_lat"], ch["c_lon"]) - ch["r_km"] < F.lit(radius_km)
+        return F.when(acc["vertex_idx"].isNull() & reach,
+                      first_vertex_within(lat, lon, ch["vertices"], radius_km)).otherwise(acc)
+    return F.aggregate(chunks, _no_match(), step)
+
+
+def nearest_vertex_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km: float) -> Column:
+    """``nearest_vertex_within`` over chunked vertices, skipping chunks that cannot beat the
+    best distance so far (or the radius)."""
+    def step(acc, ch):
+        bound = F.coalesce(acc["distance_km"], F.lit(radius_km))
+        reach = haversine_km(lat, lon, ch["c_lat"], ch["c_lon"]) - ch["r_km"] <= bound
+        inner = nearest_vertex_within(lat, lon, ch["vertices"], radius_km)
+        better = inner["vertex_idx"].isNotNull() & (
+            acc["vertex_idx"].isNull() | (inner["distance_km"] < acc["distance_km"]))
+        return F.when(reach, F.when(better, inner).otherwise(acc)).otherwise(acc)
+    return F.aggregate(chunks, _no_match(), step)
+
+
 def nearest_vertex_within(lat: Column, lon: Column, vertices: Column, radius_km: float) -> Column:
     """Nearest vertex under ``radius_km``; the lowest ``vertex_idx`` wins ties."""
     def step(acc, v):
@@ -342,9 +396,9 @@ def zone_proximity_first_vertex(positions_df: DataFrame, vertex_index: DataFrame
 
     Only positions outside the zone alert. Adds ``zone_id, vertex_idx, distance_km``.
     """
-    joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg, radius_km)
-    m = first_vertex_within(F.col("lat"), F.col("lon"), F.col("vertices"), radius_km)
-    hits = _matches(joined, m, "vertices")
+    joined = _join_cells(positions_df, vertex_index.drop("vertices"), "chunks", cell_deg, radius_km)
+    m = first_vertex_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km)
+    hits = _matches(joined, m, "chunks")
     return not_inside_pair(hits, bands, band_deg, key)
 
 
@@ -352,9 +406,9 @@ def nearest_zone_vertex(positions_df: DataFrame, vertex_index: DataFrame, bands:
                         radius_km: float = RADIUS_KM, cell_deg: float = CELL_DEG,
                         band_deg: float = BAND_DEG, key: str = "msg_id") -> DataFrame:
     """Per position and zone: the nearest vertex under ``radius_km`` (outside the zone only)."""
-    joined = _join_cells(positions_df, vertex_index, "vertices", cell_deg, radius_km)
-    m = nearest_vertex_within(F.col("lat"), F.col("lon"), F.col("vertices"), radius_km)
-    hits = _matches(joined, m, "vertices")
+    joined = _join_cells(positions_df, vertex_index.drop("vertices"), "chunks", cell_deg, radius_km)
+    m = nearest_vertex_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km)
+    hits = _matches(joined, m, "chunks")
     return not_inside_pair(hits, bands, band_deg, key)
 
 
