@@ -263,11 +263,27 @@ def segment_cell_index(vertices: DataFrame, segments: DataFrame, radius_km: floa
                            F.col("lat").alias("rep_lat"), F.col("lon").alias("rep_lon"))
     segs = seg_vertices.join(reps, ["zone_id", "rep_idx"])
     cover = _cover_cells(F.col("rep_lat"), F.col("rep_lon"), radius_km + slack_km, cell_deg)
-    return (segs.select("zone_id", F.struct("segment_idx", "rep_idx", "rep_lat", "rep_lon", "vertices")
-                        .alias("s"), F.explode(cover).alias("cell"))
-            .groupBy("zone_id", F.col("cell.cell_lat").alias("cell_lat"),
-                     F.col("cell.cell_lon").alias("cell_lon"))
-            .agg(F.sort_array(F.collect_list("s")).alias("segments")))
+    cells = (segs.select("zone_id", F.struct("segment_idx", "rep_idx", "rep_lat", "rep_lon", "vertices")
+                         .alias("s"), F.explode(cover).alias("cell"))
+             .groupBy("zone_id", F.col("cell.cell_lat").alias("cell_lat"),
+                      F.col("cell.cell_lon").alias("cell_lon"))
+             .agg(F.sort_array(F.collect_list("s")).alias("segments")))
+    return cells.withColumn("chunks", chunk_segments(F.col("segments")))
+
+
+def chunk_segments(segments: Column, chunk: int = CHUNK_VERTICES) -> Column:
+    """Split ordered segments into runs with a circle around their representatives."""
+    n = F.size(segments)
+    starts = F.sequence(F.lit(0), F.greatest(F.ceil(n / F.lit(chunk)).cast("int") - 1, F.lit(0)))
+
+    def one(c):
+        part = F.slice(segments, c * chunk + 1, F.lit(chunk))
+        mid = F.get(part, F.floor(F.size(part) / 2).cast("int"))
+        radius = F.aggregate(part, F.lit(0.0), lambda acc, sg: F.greatest(
+            acc, haversine_km(mid["rep_lat"], mid["rep_lon"], sg["rep_lat"], sg["rep_lon"])))
+        return F.struct(mid["rep_lat"].alias("c_lat"), mid["rep_lon"].alias("c_lon"),
+                        radius.alias("r_km"), part.alias("segments"))
+    return F.transform(starts, one)
 
 
 def zone_circles(vertices: DataFrame) -> DataFrame:
@@ -292,7 +308,8 @@ def with_circles(index: DataFrame, circles: DataFrame) -> DataFrame:
 def _join_cells(positions: DataFrame, index: DataFrame, array_col: str, cell_deg: float,
                 reach_km: float | None = None) -> DataFrame:
     if array_col == "chunks":
-        size = F.aggregate(F.col("chunks"), F.lit(0), lambda acc, c: acc + F.size(c["vertices"]))
+        inner = "vertices" if "vertices" in index.schema["chunks"].dataType.elementType.fieldNames() else "segments"
+        size = F.aggregate(F.col("chunks"), F.lit(0), lambda acc, c: acc + F.size(c[inner]))
     else:
         size = F.size(array_col)
     idx = _broadcast_index(index, size, INDEX_BROADCAST_MAX_ELEMENTS)
@@ -383,6 +400,17 @@ def first_segment_match(lat: Column, lon: Column, segments: Column, radius_km: f
     return F.aggregate(segments, _no_match(), step)
 
 
+def first_segment_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km: float,
+                            slack_km: float) -> Column:
+    """``first_segment_match`` over chunked segments: a run whose representatives are all
+    beyond ``radius_km + slack_km``, and every run after the match, is passed over."""
+    def step(acc, ch):
+        reach = haversine_km(lat, lon, ch["c_lat"], ch["c_lon"]) - ch["r_km"] <= F.lit(radius_km + slack_km)
+        return F.when(acc["vertex_idx"].isNull() & reach,
+                      first_segment_match(lat, lon, ch["segments"], radius_km, slack_km)).otherwise(acc)
+    return F.aggregate(chunks, _no_match(), step)
+
+
 def slow_positions(positions_df: DataFrame, max_sog: float = MAX_SOG) -> DataFrame:
     """Reports with a known speed of at most ``max_sog`` knots (compared as 32-bit floats)."""
     return positions_df.filter(F.col("sog").isNotNull()
@@ -418,9 +446,10 @@ def zone_proximity_segmented(positions_df: DataFrame, segment_index: DataFrame,
                              key: str = "msg_id") -> DataFrame:
     """Filter-and-refine proximity: representatives first, single vertices only in the band
     from ``radius_km`` to ``radius_km + slack_km``. Outside positions only."""
-    joined = _join_cells(positions_df, segment_index, "segments", cell_deg, radius_km + slack_km)
-    m = first_segment_match(F.col("lat"), F.col("lon"), F.col("segments"), radius_km, slack_km)
-    hits = _matches(joined, m, "segments")
+    joined = _join_cells(positions_df, segment_index.drop("segments"), "chunks", cell_deg,
+                         radius_km + slack_km)
+    m = first_segment_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km, slack_km)
+    hits = _matches(joined, m, "chunks")
     return not_inside_pair(hits, bands, band_deg, key)
 
 
