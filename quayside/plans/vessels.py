@@ -145,3 +145,24 @@ SELECT msg_id, mmsi, CAST(lat AS FLOAT) AS lat, CAST(lon AS FLOAT) AS lon,
        {_ALERT_LINE_SQL} AS message
 FROM positions WHERE {_IN_BOX_SQL}
 """
+
+PARSE_VESSEL_JSON_SQL = _MESSAGES_SQL + """
+, judged AS (
+  SELECT *, CASE WHEN NOT is_object THEN 'not a JSON object'
+                 WHEN mmsi IS NULL THEN 'mmsi missing'
+                 WHEN ais_type = 'dynamic' AND (lat IS NULL OR lon IS NULL)
+                   THEN 'dynamic message without numeric x and y' END AS error
+  FROM fields
+)
+SELECT msg_id,
+       CASE WHEN error IS NULL THEN mmsi END AS mmsi,
+       CASE WHEN error IS NULL THEN ais_type END AS ais_type,
+       CASE WHEN error IS NULL THEN lat END AS lat,
+       CASE WHEN error IS NULL THEN lon END AS lon,
+       CASE WHEN error IS NULL THEN sog END AS sog,
+       CASE WHEN error IS NULL THEN make_timestamp(CAST(TRY_CAST(time_text AS DOUBLE) * 1000000 AS BIGINT)) END AS ts,
+       CASE WHEN error IS NULL THEN coalesce(sog_text, '') END AS sog_text,
+       CASE WHEN error IS NULL THEN coalesce(time_text, '') END AS time_text,
+       error IS NOT NULL AS malformed, error
+FROM judged
+"""

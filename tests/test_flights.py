@@ -74,3 +74,10 @@ def test_odd_rows_parse(spark, odd_tables):
     flights = plans.parse_flights(spark, odd_tables)
     assert flights.filter("malformed AND carrier IS NOT NULL").count() == 0
     assert plans.delay_report_maps(spark, odd_tables).count() == 7
+
+
+def test_scan_reads_only_the_line_and_pushes_the_header_filter(spark, tables):
+    plan = plans.carrier_mean_delays(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
+    assert "ArrDelay" in plan and "PushedFilters" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
