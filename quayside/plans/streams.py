@@ -124,3 +124,9 @@ def pollutant_running_summary_stream(spark: SparkSession, folder: str,
                                      min_count: int = air_ops.MIN_COUNT) -> DataFrame:
     return air.pollutant_summary_job(spark, _readings(spark, folder), _thresholds(spark, folder),
                                      run_folder(spark, "pollutant_running_summary_stream"), min_count)
+
+
+def air_quality_monitor(spark: SparkSession, folder: str, min_count: int = air_ops.MIN_COUNT) -> DataFrame:
+    return air.air_quality_monitor_job(spark, _readings(spark, folder), _thresholds(spark, folder),
+                                       run_folder(spark, "air_quality_monitor"), min_count).select(
+        "line_id", "pollutant", "value", "verdict", "n", "running_mean", "running_verdict")

@@ -76,3 +76,47 @@ def pollutant_summary_job(spark: SparkSession, readings: DataFrame, thresholds:
         "pollutant", F.col("n").cast("bigint").alias("n"), mean.alias("mean"),
         F.when(warm & (mean >= F.col("threshold")), F.lit("Bad"))
         .when(warm, F.lit("Good")).alias("verdict"))
+
+
+MONITOR_STATE_OUTPUT = "line_id long, pollutant string, value double, threshold double, n long, running_mean double"
+
+
+def _monitor_state_fn():
+    def run(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches), ignore_index=True)
+        frame = frame.sort_values(["file_name", "line_no"], kind="mergesort")
+        n0, total0 = state.get if state.exists else (0, 0.0)
+        n = n0 + pd.RangeIndex(1, len(frame) + 1).to_numpy()
+        sums = total0 + frame["value"].cumsum().to_numpy()
+        state.update((int(n[-1]), float(sums[-1])))
+        yield pd.DataFrame({"line_id": frame["line_id"].to_numpy(), "pollutant": key[0],
+                            "value": frame["value"].to_numpy(), "threshold": frame["threshold"].to_numpy(),
+                            "n": n, "running_mean": sums / n})
+    return run
+
+
+def air_quality_monitor_job(spark: SparkSession, readings: DataFrame, thresholds: DataFrame, out: str,
+                            min_count: int = air.MIN_COUNT) -> DataFrame:
+    """Per-reading verdicts and running verdicts from one stream, state kept across restarts.
+
+    Writes ``verdicts`` (every reading) and ``running_verdicts`` (from the warm-up on) per
+    micro-batch and returns the combined report.
+    """
+    judged = air.with_threshold(readings, thresholds).select(
+        "line_id", "file_name", "line_no", "pollutant", "value", "threshold")
+    running = judged.groupBy("pollutant").applyInPandasWithState(
+        _monitor_state_fn(), MONITOR_STATE_OUTPUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    warm = F.col("n") >= min_count
+    report = running.select(
+        "line_id", "pollutant", "value",
+        air.reading_verdict(F.col("value"), F.col("threshold")).alias("verdict"),
+        "n", F.when(warm, F.col("running_mean")).alias("running_mean"),
+        F.when(warm, air.running_verdict(F.col("running_mean"), F.col("threshold"))).alias("running_verdict"))
+    branches = {
+        "verdicts": lambda b: b.select("line_id", "pollutant", "value", "verdict"),
+        "running_verdicts": lambda b: b.filter(F.col("running_verdict").isNotNull()).select(
+            "line_id", "pollutant", "n", "running_mean", "running_verdict"),
+        "report": lambda b: b,
+    }
+    sinks.write_branches(report, branches, out, f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/report").drop("batch_id")

@@ -51,3 +51,26 @@ def test_running_air_quality_state_survives_restart(spark, tables, tmp_path):
     a = sorted((r.line_id, r.n, round(r.running_mean, 9), r.verdict) for r in got.collect())
     b = sorted((r.line_id, r.n, round(r.running_mean, 9), r.verdict) for r in expected.collect())
     assert a == b and len(a) > 0
+
+
+def test_air_quality_monitor_stream_equals_batch(spark, tables, tmp_path):
+    from quayside.operators import air as ops
+    lines = spark.read.parquet(f"{tables}/sensor_lines.parquet")
+    th = spark.read.parquet(f"{tables}/pollutant_thresholds.parquet")
+    folder = tmp_path / "sensors"
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    lines.filter(F.col("file_name").isin(files[:3])).coalesce(1).write.mode("append").parquet(
+        str(folder / "sensor_lines.parquet"))
+    out = str(tmp_path / "run")
+    air.air_quality_monitor_job(spark, ops.parse_readings(stream_table(spark, str(folder), "sensor_lines")),
+                                th, out, min_count=30)
+    lines.filter(~F.col("file_name").isin(files[:3])).coalesce(1).write.mode("append").parquet(
+        str(folder / "sensor_lines.parquet"))
+    got = air.air_quality_monitor_job(
+        spark, ops.parse_readings(stream_table(spark, str(folder), "sensor_lines")), th, out, min_count=30)
+    expected = ops.air_quality_report(ops.parse_readings(lines), th, min_count=30)
+
+    def rows(df):
+        return sorted((r.line_id, r.verdict, r.n, None if r.running_mean is None else round(r.running_mean, 9),
+                       r.running_verdict) for r in df.collect())
+    assert rows(got) == rows(expected)
