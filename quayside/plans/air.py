@@ -123,3 +123,19 @@ SELECT pollutant, count(*) AS n, avg(value) AS mean,
          AS verdict
 FROM judged GROUP BY pollutant
 """
+
+
+def air_quality_monitor_from_files(spark: SparkSession, feeds_path: str, thresholds: DataFrame, out: str,
+                                   min_count: int = air.MIN_COUNT, streaming: bool = True) -> DataFrame:
+    """The monitor over a folder of sensor feed files (one file per feed and part).
+
+    With ``streaming=True`` new feed files are picked up as they land and the running state
+    survives restarts of the same ``out`` folder.
+    """
+    from quayside.sources.lines import read_lines, with_line_ids
+    lines = with_line_ids(read_lines(spark, feeds_path, streaming=streaming))
+    readings = air.parse_readings(lines)
+    if streaming:
+        from quayside.streaming.air import air_quality_monitor_job as stream_job
+        return stream_job(spark, readings, thresholds, out, min_count)
+    return air_quality_monitor_job(spark, readings, thresholds, out, min_count)

@@ -160,3 +160,9 @@ STREAMING_DAY_CARRIER_MEAN_DELAYS_SQL = _FLIGHT_ROWS_SQL + """
 SELECT day_of_week, carrier, kind, count(*) AS n, avg(d) AS mean_delay
 FROM long_form WHERE d > 0 GROUP BY day_of_week, carrier, kind
 """
+
+
+def flight_delay_report_from_files(spark: SparkSession, csv_path: str, out: str) -> DataFrame:
+    """The report job over a folder of on-time CSV files read as text lines."""
+    from quayside.sources.lines import read_lines, with_line_ids
+    return flight_delay_report_job(spark, with_line_ids(read_lines(spark, csv_path)), out)

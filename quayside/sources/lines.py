@@ -74,3 +74,9 @@ def line_table_as_lines(lines: DataFrame) -> DataFrame:
     """A line table (``file_name, line_no, line``) in the reader's shape, keeping ``line_id``."""
     cols = [c for c in ("line_id",) if c in lines.columns]
     return lines.select(*cols, "file_name", "line_no", F.col("line").alias("value"))
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` (64-bit hash of file name and line number) and name the text ``line``."""
+    return lines.select(F.xxhash64("file_name", "line_no").alias("line_id"), "file_name", "line_no",
+                        F.col("value").alias("line"))

@@ -38,3 +38,23 @@ def test_streaming_read_of_new_files(spark, tmp_path):
     q.awaitTermination()
     assert sorted(tuple(r) for r in spark.sql("SELECT * FROM lines_probe").collect()) == [
         ("a.txt", 1, "x"), ("a.txt", 2, "y")]
+
+
+def test_reports_from_raw_files(spark, tmp_path):
+    from quayside.plans import air, flights
+    csv = tmp_path / "ontime"
+    csv.mkdir()
+    # Made-up on-time lines for the test.
+    header = ",".join(f"c{i}" for i in range(14)) + ",ArrDelay," + ",".join(f"c{i}" for i in range(15, 29))
+    row = ["2026", "3", "1", "2"] + [""] * 4 + ["AA"] + [""] * 5 + ["30", "5"] + [""] * 8 + ["NA"] * 5
+    (csv / "a.csv").write_text(header + "\n" + ",".join(row) + "\r\n")
+    report = {r.kind: r for r in flights.flight_delay_report_from_files(spark, str(csv), str(tmp_path / "o")).collect()}
+    assert report["arrival"].by_carrier == {"AA": 30.0}
+    feeds = tmp_path / "sensors" / "p0"
+    feeds.mkdir(parents=True)
+    # Made-up sensor lines for the test.
+    (feeds / "NO2").write_text("n1,NO2 Concentration,u,2026-03-02 00:00:00,0.5\r\nn1,NO2 Concentration,u,2026-03-02 00:00:01,0.4\r\n")
+    th = spark.createDataFrame([("NO2", 0.4, "u")], "pollutant string, threshold double, unit string")
+    out = air.air_quality_monitor_from_files(spark, str(tmp_path / "sensors"), th, str(tmp_path / "m"), min_count=2)
+    got = sorted((r.n, r.verdict, r.running_verdict) for r in out.collect())
+    assert got == [(1, "Bad", None), (2, "Good", "Bad")]
