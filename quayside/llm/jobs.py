@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from hashlib import sha256
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.bpe import decoder, encoder
 from quayside.llm.frames import read_documents
+from quayside.llm.hosts import apply_rules
 from quayside.llm.repeats import remove_repeats
 
 
@@ -18,3 +26,32 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without its passages from earlier documents."""
     return remove_repeats(read_documents(spark, folder).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", _words_sha256("text").alias("kept_sha256"))
+
+
+def host_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdicts of the host-level quality rules for each document."""
+    return apply_rules(read_documents(spark, folder)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "failure_rate")
+
+
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [np.asarray(x.values.to_numpy(), dtype="<u4").tobytes() for x in batch.column("ids")]
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": batch.column("doc_id"), "n_tokens": pa.array([len(x) // 4 for x in ids], type=pa.int64()),
+            "ids_sha256": [sha256(x).hexdigest() for x in ids],
+            "decoded_sha256": [sha256(x.encode()).hexdigest() for x in batch.column("decoded").to_pylist()]})
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Digests of each document's token ids and of their decoded text.
+
+    ``vocabulary`` defaults to ``word_bpe_49k.json`` in the folder named by ``TOKENIZER_DIR``.
+    Encoding, decoding and hashing run in one pass, so that no token list leaves its task.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encode, decode = encoder(spark, vocabulary), decoder(spark, vocabulary)
+    return read_documents(spark, folder).select("doc_id", "text").mapInArrow(
+        lambda batches: _token_digests(decode(encode(batches))),
+        "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
