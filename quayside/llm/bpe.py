@@ -14,6 +14,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -223,15 +224,10 @@ class WordBpe:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-_LOADED: dict[int, WordBpe] = {}
-
-
-def _loaded(definition) -> WordBpe:
-    """The encoder of a broadcast vocabulary, built once for each worker process."""
-    if definition.id not in _LOADED:
-        _LOADED.clear()
-        _LOADED[definition.id] = WordBpe(definition.value)
-    return _LOADED[definition.id]
+@lru_cache(maxsize=1)
+def _loaded(definition: str) -> WordBpe:
+    """The encoder of a vocabulary, built once for each worker process."""
+    return WordBpe(definition)
 
 
 def _with(part: pa.RecordBatch, name: str, column: pa.Array) -> pa.RecordBatch:
@@ -245,7 +241,7 @@ def encoder(spark, vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iter
         definition = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(definition)
+        bpe = _loaded(definition.value)
         for batch in batches:
             for part in chunks(batch, "text", ENCODED_BYTES):
                 encoded = bpe.encode([text or "" for text in part.column("text").to_pylist()])
@@ -261,7 +257,7 @@ def decoder(spark, vocabulary: str) -> Callable[[Iterator[pa.RecordBatch]], Iter
         definition = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(definition)
+        bpe = _loaded(definition.value)
         for batch in batches:
             lists = batch.column("ids")
             sizes, flat = lists.value_lengths().fill_null(0).to_numpy(), lists.flatten().to_numpy()

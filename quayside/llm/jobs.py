@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from quayside.llm.bpe import decoder, encoder
 from quayside.llm.frames import read_documents
 from quayside.llm.hosts import apply_rules
+from quayside.llm.packing import pack
+from quayside.llm.quality import fit_quality
 from quayside.llm.repeats import remove_repeats
+from quayside.llm.subwords import Model, with_score
+from quayside.llm.toxicity import fit_toxicity
 
 
 def _words_sha256(text: str) -> Column:
@@ -55,3 +59,35 @@ def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None =
     return read_documents(spark, folder).select("doc_id", "text").mapInArrow(
         lambda batches: _token_digests(decode(encode(batches))),
         "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of several lengths."""
+    return pack(read_documents(spark, folder))
+
+
+def _held_out() -> Column:
+    """Every fourth document by a checksum of its id; its label is for measuring only."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def _scored(documents: DataFrame, model: Model, threshold: float) -> DataFrame:
+    return with_score(documents.select("doc_id", "text"), model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of documents that aren't held out."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~_held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; 0.3 or more counts as toxic."""
+    documents = read_documents(spark, folder)
+    return _scored(documents, fit_toxicity(documents, training_labels(spark, folder)), 0.3)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; 0.7 or more counts as good."""
+    documents = read_documents(spark, folder)
+    return _scored(documents, fit_quality(documents, training_labels(spark, folder)), 0.7)
