@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quayside.llm.bpe import decoder, encoder
 from quayside.llm.frames import read_documents
 from quayside.llm.hosts import apply_rules
+from quayside.llm.jaccard import similar_groups
 from quayside.llm.packing import pack
 from quayside.llm.quality import fit_quality
 from quayside.llm.repeats import remove_repeats
@@ -91,3 +92,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is of good quality; 0.7 or more counts as good."""
     documents = read_documents(spark, folder)
     return _scored(documents, fit_quality(documents, training_labels(spark, folder)), 0.7)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return similar_groups(read_documents(spark, folder), shingle_words=4, percent=85)

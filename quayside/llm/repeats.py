@@ -74,7 +74,7 @@ def _paths(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the windows on the listed paths of each text."""
     for batch in batches:
-        for part in chunks(batch, "text"):
+        for part in chunks(batch.filter(batch.column("spans").is_valid()), "text"):
             words = words_of(part, "text")
             hashes = rolling(words.hashes(), width)
             spans = part.column("spans")
@@ -96,8 +96,8 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     windows) and ``source_id``, the smallest id that holds them. Rows without an id neither
     serve as a source nor have one.
     """
-    texts = documents.select("doc_id", row_key().alias("row_key"), "text")
-    paths = texts.where("doc_id is not null").mapInArrow(
+    texts = documents.select("*", row_key().alias("row_key"))
+    paths = texts.select("doc_id", "row_key", "text").where("doc_id is not null").mapInArrow(
         lambda batches: _paths(batches, width),
         "doc_id bigint, row_key bigint, start int, windows int, anchor bigint, path bigint")
     shared = paths.groupBy("anchor").agg(
@@ -109,7 +109,9 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
 
     branching = found.where("branches").groupBy("doc_id", "row_key").agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
-    windows = texts.join(branching, ["doc_id", "row_key"]).mapInArrow(
+    # Left joins shuffle the texts alike here and in remove_repeats, so Spark does it once.
+    windows = texts.join(branching, ["doc_id", "row_key"], "left").select(
+        "doc_id", "row_key", "text", "spans").mapInArrow(
         lambda batches: _windows(batches, width), "doc_id bigint, row_key bigint, start int, window bigint")
     sources = windows.groupBy("window").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
