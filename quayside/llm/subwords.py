@@ -114,10 +114,12 @@ class Model:
 
 
 def train(rows: list[tuple[int, np.ndarray, np.ndarray]], bag: Bag, dimensions: int = 8, epochs: int = 12,
-          rate: float = 0.3, batch: int = 64, least_texts: int = 3, seed: int = 7) -> Model:
+          rate: float = 0.3, batch: int = 64, least_texts: int = 3, least_steps: int = 300,
+          seed: int = 7) -> Model:
     """Learn vectors and softmax from rows of (label 0 or 1, buckets, counts).
 
-    Buckets of fewer than ``least_texts`` texts keep a zero vector. Steps are scaled by AdaGrad.
+    Buckets of fewer than ``least_texts`` texts keep a zero vector. Steps are scaled by AdaGrad;
+    few rows are gone through more often, for ``least_steps`` in all.
     """
     rng = np.random.default_rng(seed)
     labels = np.array([row[0] for row in rows], dtype=np.int64)
@@ -134,6 +136,7 @@ def train(rows: list[tuple[int, np.ndarray, np.ndarray]], bag: Bag, dimensions:
     slopes = [np.full(x.shape, 1e-8, dtype=np.float32) for x in (vectors, softmax, bias)]
     # Averages of thousands of features are small numbers; this scale makes them of order one.
     scale = np.float32(np.sqrt(np.mean([len(x) for x, _ in sparse]) + 1))
+    epochs = max(epochs, -(-least_steps * batch // len(rows)))
     for epoch in range(epochs):
         order = rng.permutation(len(rows))
         for start in range(0, len(rows), batch):
