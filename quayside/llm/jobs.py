@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.bpe import decoder, encoder
+from quayside.llm.fingerprints import fingerprint, likeness
 from quayside.llm.frames import read_documents
 from quayside.llm.hosts import apply_rules
 from quayside.llm.jaccard import similar_groups
+from quayside.llm.neighbours import Row, map_with_next
 from quayside.llm.packing import pack
 from quayside.llm.quality import fit_quality
 from quayside.llm.repeats import remove_repeats
 from quayside.llm.subwords import Model, with_score
 from quayside.llm.toxicity import fit_toxicity
+from quayside.llm.warc import RECORD_URN, read_archive, write_archive
+from quayside.session import run_folder
 
 
 def _words_sha256(text: str) -> Column:
@@ -97,3 +101,40 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
     return similar_groups(read_documents(spark, folder), shingle_words=4, percent=85)
+
+
+FINGERPRINTS = pa.schema([
+    ("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()),
+    ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())])
+
+
+def _compare_fingerprints(row: Row, following: Row) -> dict:
+    text, after = row[1] or "", following[1] or ""
+    # The last third gives way to as much of the next document, or to all of it.
+    third = len(text) // 3
+    edited = text[:len(text) - third] + after[:third]
+    prints = [fingerprint(x) for x in (text, edited, after)]
+    return {"doc_id": row[0], "n_chars": len(text), "edited_sha256": sha256(edited.encode()).hexdigest(),
+            "fingerprint": prints[0], "edited_fingerprint": prints[1],
+            "near_edited": likeness(prints[0], prints[1]), "near_next": likeness(prints[0], prints[2])}
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how well they tell an edit from another text.
+
+    Each document is compared with a copy whose last third comes from the next document by
+    descending ``doc_id``, and with that document itself.
+    """
+    return map_with_next(read_documents(spark, folder), _compare_fingerprints, FINGERPRINTS)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    archive = run_folder(spark, "archive")
+    write_archive(spark.read.parquet(f"{folder}/pages.parquet"), archive)
+
+    def page(urn: str) -> Column:
+        return F.nullif(F.substring(urn, len(RECORD_URN) + 1, 20), F.lit("")).cast("bigint")
+
+    return read_archive(spark, archive).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
