@@ -16,6 +16,7 @@ from quayside.llm.fingerprints import fingerprint, likeness
 from quayside.llm.frames import read_documents
 from quayside.llm.hosts import apply_rules
 from quayside.llm.jaccard import similar_groups
+from quayside.llm.licences import find_notices
 from quayside.llm.neighbours import Row, map_with_next
 from quayside.llm.packing import pack
 from quayside.llm.quality import fit_quality
@@ -138,3 +139,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     return read_archive(spark, archive).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice in the documents."""
+    return find_notices(read_documents(spark, folder))
