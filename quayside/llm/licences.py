@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain"
 #: Share of a notice's n-grams that a paragraph must hold.
 LEAST_MATCH = 0.5
 LEAST_PROBABILITY = 0.5
+#: N-grams of fewer training examples have no weight.
+LEAST_EXAMPLES = 5
 
 #: Usual short notices of each family.
 NOTICES = {
@@ -65,7 +68,7 @@ def _grams(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
-def train(seed: int = 11, rounds: int = 400) -> tuple[list[str], dict[str, list[float]], list[float]]:
+def train(seed: int = 11, rounds: int = 250) -> tuple[list[str], dict[str, list[float]], list[float]]:
     """Families, n-gram weights and biases; probabilities are the softmax of their sums."""
     rng = random.Random(seed)
     families = [*NOTICES, UNKNOWN]
@@ -73,19 +76,20 @@ def train(seed: int = 11, rounds: int = 400) -> tuple[list[str], dict[str, list[
     examples = []
     for label, family in enumerate(families):
         texts = NOTICES.get(family, OTHERS)
-        for _ in range(120):
+        for _ in range(80):
             words = _words(rng.choice(texts))
             cut = rng.randrange(1 + len(words) // 4)
             words = words[cut:] if rng.random() < 0.5 else words[:len(words) - cut]
             around = [rng.choice(filler) for _ in range(rng.choice((0, 0, 2, 8)))]
             examples.append((_grams(around + words + around[:2]), label))
         if family == UNKNOWN:
-            examples += [(_grams([rng.choice(filler) for _ in range(rng.randrange(1, 12))]), label) for _ in range(400)]
+            examples += [(_grams([rng.choice(filler) for _ in range(rng.randrange(1, 12))]), label) for _ in range(200)]
     rng.shuffle(examples)
-    column = {gram: i for i, gram in enumerate(sorted(set().union(*(grams for grams, _ in examples))))}
-    held = np.zeros((len(examples), len(column)))
+    seen = Counter(gram for grams, _ in examples for gram in grams)
+    column = {gram: i for i, gram in enumerate(sorted(gram for gram, n in seen.items() if n >= LEAST_EXAMPLES))}
+    held = np.zeros((len(examples), len(column)), dtype=np.float32)
     for row, (grams, _) in enumerate(examples):
-        held[row, [column[gram] for gram in grams]] = 1
+        held[row, [column[gram] for gram in grams if gram in column]] = 1
     labels = np.array([label for _, label in examples])
     apart = np.arange(len(examples)) % 5 == 0
     weights, bias = np.zeros((len(column), len(families))), np.zeros(len(families))
