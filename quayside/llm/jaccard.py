@@ -38,6 +38,7 @@ MOST_MATCHES = 8
 #: Work to verify a candidate, in looked-up list entries.
 VERIFY_COST = 8
 BLOCK_TOKENS, BLOCK_SETS = 1 << 20, 1 << 10
+PLACES = "array<struct<cluster:bigint,left:int,right:int>>"
 
 
 def _sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -93,15 +94,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     for batch in batches:
         for part in chunks(batch, "text"):
             sets = [tokens.tobytes() for tokens in _sets(part, size)]
-            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("cluster"), pa.array(sets, type=pa.binary())],
-                                             names=["node", "cluster", "tokens"])
+            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("places"), pa.array(sets, type=pa.binary())],
+                                             names=["node", "places", "tokens"])
 
 
 def _connect(table: pa.Table, percent: int) -> pa.Table:
     """Link the sets of a block; each set but the first of its group gets one row."""
-    nodes = np.asarray(table.column("node").to_numpy())
-    order = np.argsort(nodes)
-    nodes = nodes[order]
+    # Repeated rows bring a set more than once.
+    nodes, order = np.unique(table.column("node").to_numpy(), return_index=True)
     packed = table.column("tokens").to_pylist()
     sets = [np.frombuffer(packed[i], dtype=np.uint64) for i in order]
     sizes = np.array([len(x) for x in sets])
@@ -164,16 +164,18 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     ties = listed.where(F.col("sets") > LISTED).select(F.col("node").alias("a"), F.col("least").alias("b"))
     clusters = components(pairs.select("a", "b").unionByName(ties))
 
-    chosen = members.groupBy("node").agg(F.min(F.struct("doc_id", "row_key")).alias("row")).join(clusters, "node").select(
-        "row", "node", F.col("component").alias("cluster"))
-    same_row = (texts.row_key == chosen.row.row_key) & texts.doc_id.eqNullSafe(chosen.row.doc_id)
-    sets = saved(texts.join(chosen, same_row).dropDuplicates(["node"]).select("node", "cluster", "text").mapInArrow(
-        lambda batches: _full_sets(batches, shingle_words), "node bigint, cluster bigint, tokens binary"))
-    blocks = sets.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.sum(F.length("tokens")) / (8 * BLOCK_TOKENS)), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    placed = sets.join(spread(blocks), "cluster").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = placed.groupBy("cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")).applyInArrow(
+    chosen = saved(members.groupBy("node").agg(
+        F.min(F.struct("doc_id", "row_key")).alias("row"), F.max("n_shingles").alias("n")).join(clusters, "node").select(
+        "row", "node", "n", F.col("component").alias("cluster")))
+    blocks = chosen.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.sum("n") / BLOCK_TOKENS), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
+    own, other = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = chosen.join(spread(blocks), "cluster").select("row", "node", F.transform(other, lambda x: F.struct(
+        F.col("cluster"), F.least(own, x).alias("left"), F.greatest(own, x).alias("right"))).alias("places"))
+    same_row = (texts.row_key == placed.row.row_key) & texts.doc_id.eqNullSafe(placed.row.doc_id)
+    sets = texts.join(placed, same_row).select("node", "places", "text").mapInArrow(
+        lambda batches: _full_sets(batches, shingle_words), f"node bigint, places {PLACES}, tokens binary")
+    links = sets.select("node", F.explode("places").alias("place"), "tokens").groupBy("place").applyInArrow(
         lambda table: _connect(table, percent), "a bigint, b bigint")
 
     groups = components(links)
