@@ -24,14 +24,18 @@ def finite_double(text: Column) -> Column:
     return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
 
 
-def decimal_text(number: Column, scale: int = 18) -> Column:
+def decimal_text(number: Column) -> Column:
     """Plain decimal text with at least one fractional digit: ``0.0``, ``100.0``, ``0.0005``.
 
     The digits are those of the value's shortest read-back text (Java's ``toString``);
     only the exponent form is unfolded, so ``1.0E-4`` prints as ``0.0001``.
     """
     as_text = number.cast("string")
-    unfolded = F.regexp_replace(
-        as_text.try_cast(f"decimal(38,{scale})").cast("string"), r"(\.[0-9]*?)0+$", "$1")
-    unfolded = F.regexp_replace(unfolded, r"\.$", ".0")
-    return F.when(as_text.contains("E"), unfolded).otherwise(as_text)
+    sign, whole, fraction, power = (F.regexp_extract(as_text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5))
+    power = power.try_cast("int")
+    digits = F.concat(whole, F.when(fraction == "0", "").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(as_text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(as_text)

@@ -23,5 +23,5 @@ def space_tokens(value: Column) -> Column:
     Leading and inner empty tokens count, trailing ones do not; a value made only of spaces
     gives no token and ``""`` gives one empty token. Tabs are not separators.
     """
-    return F.when(value.rlike("^ +$"), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(value, " +$", ""), " ", -1))
+    return F.when(value.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(
+        F.split(F.regexp_replace(value, r" +\z", ""), " ", -1))

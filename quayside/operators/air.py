@@ -36,7 +36,7 @@ def parse_readings(lines: DataFrame, line_col: str = "line", pollutant: str | No
     ``/NO2`` reads as ``NO2``. ``pollutant`` overrides the label for all lines. Extra input
     columns (``line_id``, ``file_name``, ``line_no``) are kept.
     """
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     keep = [c for c in lines.columns if c != line_col]
     f = F.split(text, ",", -1)
     staged = lines.select(*keep, f.alias("_f"))
@@ -62,7 +62,7 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
     """Union of reading feeds by column name; duplicate readings all stay."""
     merged = feeds[0]
     for other in feeds[1:]:
-        merged = merged.unionByName(other, allowMissingColumns=True)
+        merged = merged.unionByName(other)
     return merged
 
 

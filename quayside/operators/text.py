@@ -2,8 +2,7 @@
 
 Topic records may be delivered more than once (same ``msg_id``, identical row). Batch
 input drops the copies with one aggregate on ``msg_id`` (partial aggregation first);
-streams drop them with bounded state under a watermark on the arrival time, which copies
-share with their original.
+streams remember the keys seen, so a record that arrives late still counts.
 """
 
 from __future__ import annotations
@@ -15,13 +14,16 @@ from quayside.functions.tokens import space_tokens, word_tokens
 
 #: The fixed label prepended to every topic message before it is tokenized.
 TOPIC_LABEL = "Kafka and Flink says: "
-DEDUP_WATERMARK = "10 minutes"
 
 
 def distinct_records(records: DataFrame, key: str = "msg_id", time_col: str = "recv_ts",
-                     watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """One row per record: copies share ``key`` and every other column."""
-    if records.isStreaming:
+                     watermark: str | None = None) -> DataFrame:
+    """One row per record: copies share ``key`` and every other column.
+
+    A stream keeps every key in its state store. ``watermark`` bounds that state, but also
+    drops records that are later than it, copies or not.
+    """
+    if records.isStreaming and watermark:
         return records.withWatermark(time_col, watermark).dropDuplicates([key, time_col])
     return records.dropDuplicates([key])
 

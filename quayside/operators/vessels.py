@@ -20,13 +20,21 @@ from quayside.functions.text import decimal_text
 #: Keys read from a vessel message; all as text, typed afterwards.
 MESSAGE_SCHEMA = ("_ais_type string, mmsi string, x string, y string, sog string, "
                   "tagblock_timestamp string, _corrupt_record string")
+#: An object that stands as a value and holds none itself; as many levels of them are expected.
+INNER_OBJECT = r"(?<=[:,\[]\s{0,8})\{[^{}]*\}"
+NESTED_LEVELS = 2
 #: Default surveillance box (latitude and longitude bounds, degrees).
 BOX = (0.0, 100.0, 0.0, 100.0)
 INTRUSION_TEMPLATE = "Boat {mmsi} entered the zone with position {lat}, {lon} at time {time} with speed over ground {sog}"
 
 
 def _number_text(value: Column, key: str, parsed: Column) -> Column:
-    """Text of ``key`` as sent: an unquoted number verbatim, else the parsed string value."""
+    """Text of ``key`` as sent: an unquoted number verbatim, else the parsed string value.
+
+    Objects inside the message may have the same key, so they are blanked out first.
+    """
+    for _ in range(NESTED_LEVELS):
+        value = F.when(value.rlike(INNER_OBJECT), F.regexp_replace(value, INNER_OBJECT, "null")).otherwise(value)
     raw = F.regexp_extract(value, r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     return F.when(raw != "", raw).otherwise(parsed)
 

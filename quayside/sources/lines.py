@@ -18,7 +18,7 @@ LINE_COLUMNS = ["file_name", "line_no", "value"]
 
 def _strip_cr(col):
     """Drop one trailing carriage return, so CRLF and LF endings read alike."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def _relative_name(file_path_col, root_uri: str):

@@ -18,9 +18,18 @@ def topic_reader_options(servers: str, topic: str, starting_offsets: str = "earl
 
 
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
-    """Records of ``topic`` as ``msg_id`` (offset), ``recv_ts`` (broker time), ``value`` string."""
+    """Records of ``topic`` as ``msg_id``, ``recv_ts`` (broker time), ``value`` string.
+
+    Offsets repeat in every partition, so ``msg_id`` holds the partition above 48 bits of offset.
+    """
     raw = spark.readStream.format("kafka").options(**topic_reader_options(servers, topic, starting_offsets)).load()
-    return raw.select(F.col("offset").alias("msg_id"), F.col("timestamp").alias("recv_ts"),
+    return records_of(raw)
+
+
+def records_of(raw: DataFrame) -> DataFrame:
+    """The columns of a topic's rows that the jobs use."""
+    msg_id = F.shiftleft(F.col("partition").cast("bigint"), 48).bitwiseOR(F.col("offset"))
+    return raw.select(msg_id.alias("msg_id"), F.col("timestamp").alias("recv_ts"),
                       F.col("value").cast("string").alias("value"),
                       F.col("partition").alias("topic_partition"))
 

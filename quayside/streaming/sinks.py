@@ -48,10 +48,15 @@ def append_to_table(df: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
 
 
 def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch under ``path/batch_id=N``, replacing only that folder."""
-    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write
-     .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
+    """Write one micro-batch under ``path/batch_id=N``, replacing only that folder.
+
+    An empty batch leaves an empty table with its columns. Batch 0 begins a fresh run and
+    replaces what ``path`` held before.
+    """
+    if batch_id == 0:
+        (batch.limit(0).withColumn("batch_id", F.lit(0)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("batch_id").format(fmt).save(path))
+    batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
 
 def changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",

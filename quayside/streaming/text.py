@@ -28,9 +28,8 @@ def running_word_count_job(spark: SparkSession, records: DataFrame, out: str) ->
 
 def windowed_counts_job(spark: SparkSession, tokens: DataFrame, time_col: str, duration: str,
                         out: str) -> DataFrame:
-    """Per-window token counts; windows are final once the watermark passes them.
+    """Per-window token counts that late records still correct.
 
-    ``tokens`` already carries the watermark set on ``time_col`` by the de-duplication.
     Update mode with an idempotent changelog emits every window, including the last
     ones of a finite input that append mode would hold back; the result is the latest
     count per window and token.
@@ -42,18 +41,18 @@ def windowed_counts_job(spark: SparkSession, tokens: DataFrame, time_col: str, d
 
 
 def windowed_word_count_job(spark: SparkSession, records: DataFrame, out: str,
-                            duration: str = "1 second", watermark: str = "10 minutes") -> DataFrame:
+                            duration: str = "1 second") -> DataFrame:
     """Space-separated tokens per tumbling window of arrival time."""
-    recs = text.distinct_records(records, watermark=watermark).select("msg_id", "recv_ts", "value")
+    recs = text.distinct_records(records).select("msg_id", "recv_ts", "value")
     tokens = text.tokenize_spaces(recs, id_col="recv_ts")
     return windowed_counts_job(spark, tokens, "recv_ts", duration, out)
 
 
 def topic_word_count_job(spark: SparkSession, records: DataFrame, out: str,
-                         duration: str = "10 milliseconds", watermark: str = "10 minutes") -> DataFrame:
+                         duration: str = "10 milliseconds") -> DataFrame:
     """Label every message, then count space-separated tokens per 10 ms window of arrival time."""
     recs = text.prefix_messages(
-        text.distinct_records(records, watermark=watermark).select("msg_id", "recv_ts", "value"))
+        text.distinct_records(records).select("msg_id", "recv_ts", "value"))
     tokens = text.tokenize_spaces(recs, id_col="recv_ts")
     return windowed_counts_job(spark, tokens, "recv_ts", duration, out)
 

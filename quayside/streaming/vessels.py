@@ -1,8 +1,7 @@
 """Streaming vessel monitors over a topic of JSON messages.
 
 One read of the feed lands several outputs per micro-batch (raw, dynamic, static,
-alerts, quarantine). Copies of a record are dropped at the source with bounded state
-(watermark on the broker time, which copies share). Zone tables are built once, before
+alerts, quarantine). Copies of a record are dropped at the source by its key. Zone tables are built once, before
 the stream starts, and joined by broadcast, so positions are never shuffled.
 """
 
@@ -38,11 +37,7 @@ def topic_archive_job(spark: SparkSession, feed: DataFrame, out: str) -> DataFra
     lines = distinct_feed(feed).filter(F.col("value").isNotNull()).select("value")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            (batch.withColumn("batch_id", F.lit(0).cast("bigint")).write.mode("overwrite")
-             .partitionBy("batch_id").text(f"{out}/lines"))
-        else:
-            sinks.write_batch(batch, f"{out}/lines", batch_id, fmt="text")
+        sinks.write_batch(batch, f"{out}/lines", batch_id, fmt="text")
 
     q = (lines.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(sink)
          .trigger(availableNow=True).start())

@@ -17,3 +17,13 @@ def test_last_snapshot_is_the_newest_batch(spark, tmp_path):
     sinks.write_batch(spark.createDataFrame([("x", 1), ("y", 1)], "k string, v long"), path, 0)
     sinks.write_batch(spark.createDataFrame([("x", 2)], "k string, v long"), path, 1)
     assert [tuple(r) for r in sinks.last_snapshot(spark, path).collect()] == [("x", 2)]
+
+
+def test_empty_branch_reads_back_and_fresh_run_replaces(spark, tmp_path):
+    path = str(tmp_path / "branch")
+    rows = spark.createDataFrame([("a", 1), ("b", 1)], "word string, n long")
+    sinks.write_batch(rows, path, 0)
+    sinks.write_batch(rows, path, 1)
+    sinks.write_batch(rows.limit(0), path, 0)
+    back = spark.read.parquet(path)
+    assert back.columns[:2] == ["word", "n"] and back.count() == 0

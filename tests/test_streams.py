@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from quayside.operators import air as air_ops
 from quayside.operators import text as text_ops
 from quayside.sources.tables import stream_table
-from quayside.streaming import air, text
+from quayside.streaming import air, text, vessels
 
 
 def test_running_word_count_survives_restart(spark, tables, tmp_path):
@@ -74,3 +74,22 @@ def test_air_quality_monitor_stream_equals_batch(spark, tables, tmp_path):
         return sorted((r.line_id, r.verdict, r.n, None if r.running_mean is None else round(r.running_mean, 9),
                        r.running_verdict) for r in df.collect())
     assert rows(got) == rows(expected)
+
+
+def test_late_records_count_after_a_restart(spark, tmp_path):
+    base = dt.datetime(2026, 3, 2, 12, 0, 0)
+    schema = "msg_id long, source string, recv_ts timestamp, value string"
+    # Made-up records; the second delivery brings one that is two hours late, and a copy.
+    deliveries = [[(1, "s", base, "b a"), (2, "s", base + dt.timedelta(hours=3), "a")],
+                  [(3, "s", base + dt.timedelta(hours=1), "a"), (1, "s", base, "b a")],
+                  [(4, "s", base + dt.timedelta(hours=4), "c")]]
+    folder, jobs = tmp_path / "t", {
+        "counts": lambda feed, out: text.running_word_count_job(spark, feed, out)[1].select("word", "n"),
+        "windows": lambda feed, out: text.windowed_word_count_job(spark, feed, out).groupBy("word").agg(F.sum("n")),
+        "records": lambda feed, out: vessels.raw_records_job(spark, feed, out).groupBy("msg_id").count()}
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(folder / "feed.parquet"))
+        results = {name: sorted(map(tuple, job(stream_table(spark, str(folder), "feed"), str(tmp_path / name)).collect()))
+                   for name, job in jobs.items()}
+    assert results["counts"] == results["windows"] == [("a", 3), ("b", 1), ("c", 1)]
+    assert results["records"] == [(1, 1), (2, 1), (3, 1), (4, 1)]
