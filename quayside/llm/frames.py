@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.session import checkpoint_root
+from quayside.session import run_folder
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,9 +14,13 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and go on from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` as a table in the shared checkpoint folder and go on from there.
+
+    Tables of numbers take a fraction of the room that serialised rows take.
+    """
+    table = run_folder(df.sparkSession, "saved")
+    df.write.parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table)
 
 
 def spread(df: DataFrame) -> DataFrame:
