@@ -9,8 +9,10 @@ Finding all links takes these steps:
    partner. So its first ``n - a + k`` shingles and the partner's have ``k`` or more in common.
    Each document takes the ``k`` that promises the least work: a longer prefix is more to look
    up, but leaves fewer candidates to verify. A pair must share the smaller of its two ``k``.
-3. Rare shingles lead to pairs of candidates. A shingle in more than ``LISTED`` sets doesn't
-   spell out its pairs; it only ties its documents together.
+3. Rare shingles lead to pairs of candidates. Bitmaps of both sets give the least number of
+   shingles in which they differ, which rules out most pairs that only quote the same passage.
+   A shingle in more than ``LISTED`` sets doesn't spell out its pairs; it only ties its
+   documents together.
 4. Candidates that hang together are verified in blocks, each set being shipped about once. A
    block returns only enough links to connect its groups.
 
@@ -22,9 +24,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from quayside.llm.components import components
 from quayside.llm.frames import row_key, saved, spread
@@ -64,14 +68,37 @@ def _common(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
 
+def _bitmap(tokens: np.ndarray) -> bytes:
+    """Whether each cell holds an odd number of tokens, with at least one cell for each token.
+
+    A token that only one of two sets has changes one cell, so sets differ in no fewer tokens
+    than cells. Halves of a bitmap, combined by exclusive or, are the bitmap of half the size.
+    """
+    cells = 1 << max(len(tokens) - 1, 63).bit_length()
+    held = np.bincount((tokens % np.uint64(cells)).astype(np.int64), minlength=cells)
+    return np.packbits(held.astype(np.uint8) & 1).tobytes()
+
+
+def _difference(left: bytes, right: bytes) -> int:
+    """Cells in which two bitmaps differ, once the longer one is folded to the other's size."""
+    both = np.frombuffer(left + right, dtype=np.uint8).reshape(-1, min(len(left), len(right)))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(both)).sum())
+
+
+@F.pandas_udf(LongType())
+def _differing(left: pd.Series, right: pd.Series) -> pd.Series:
+    return pd.Series([_difference(x, y) for x, y in zip(left, right)], dtype="int64")
+
+
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
-            sizes, keys, matches, prefixes = [], [], [], []
+            sizes, keys, bitmaps, matches, prefixes = [], [], [], [], []
             for tokens in _sets(part, size):
                 n = len(tokens)
                 sizes.append(n)
                 keys.append(int(mix(tokens.sum(keepdims=True) + np.uint64(n))[0].view(np.int64)) if n else None)
+                bitmaps.append(_bitmap(tokens))
                 shared = -(-percent * n // 100)
                 seen = common[(tokens % np.uint64(COUNTERS)).astype(np.int64)]
                 order = np.argsort(seen, kind="stable")
@@ -85,9 +112,9 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common
             tokens = np.concatenate([*prefixes, np.zeros(0, dtype=np.int64)])
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"), part.column("row_key"), pa.array(keys, type=pa.int64()),
-                pa.array(sizes, type=pa.int64()), pa.array(matches, type=pa.int32()),
+                pa.array(sizes, type=pa.int64()), pa.array(bitmaps, type=pa.binary()), pa.array(matches, type=pa.int32()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)),
-            ], names=["doc_id", "row_key", "node", "n_shingles", "matches", "prefix"])
+            ], names=["doc_id", "row_key", "node", "n_shingles", "bitmap", "matches", "prefix"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -149,8 +176,10 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
 
     signed = texts.mapInArrow(
         lambda batches: _prefixes(batches, shingle_words, percent, counters.value),
-        "doc_id bigint, row_key bigint, node bigint, n_shingles bigint, matches int, prefix array<bigint>")
-    members = saved(signed.select("doc_id", "row_key", "node", "n_shingles"))
+        "doc_id bigint, row_key bigint, node bigint, n_shingles bigint, bitmap binary, matches int, prefix array<bigint>")
+    members = saved(signed.select("doc_id", "row_key", "node", "n_shingles", "bitmap"))
+    kinds = saved(members.where("node is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "row_key")).alias("row"), F.max("n_shingles").alias("n"), F.max("bitmap").alias("bitmap")))
     entries = signed.select("node", "matches", F.explode("prefix").alias("token"))
     shared = entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
     entries = saved(entries.join(spread(shared.select("token")), "token", "left_semi").distinct())
@@ -161,12 +190,14 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     pairs = short.alias("x").join(short.alias("y"), "token").where("x.node > y.node").groupBy(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
         F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("needed")).where("n >= needed")
+    x, y = (kinds.select(F.col("node").alias(side), F.struct("n", "bitmap").alias(f"{side}_set")) for side in "ab")
+    most = (100 - percent) * (F.col("a_set.n") + F.col("b_set.n")) / (100 + percent)
+    pairs = pairs.join(x, "a").join(y, "b").where(F.abs(F.col("a_set.n") - F.col("b_set.n")) <= most).where(
+        _differing("a_set.bitmap", "b_set.bitmap") <= most)
     ties = listed.where(F.col("sets") > LISTED).select(F.col("node").alias("a"), F.col("least").alias("b"))
     clusters = components(pairs.select("a", "b").unionByName(ties))
 
-    chosen = saved(members.groupBy("node").agg(
-        F.min(F.struct("doc_id", "row_key")).alias("row"), F.max("n_shingles").alias("n")).join(clusters, "node").select(
-        "row", "node", "n", F.col("component").alias("cluster")))
+    chosen = saved(kinds.join(clusters, "node").select("row", "node", "n", F.col("component").alias("cluster")))
     blocks = chosen.groupBy("cluster").agg(F.greatest(
         F.ceil(F.sum("n") / BLOCK_TOKENS), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
     own, other = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)

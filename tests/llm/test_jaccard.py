@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from quayside.llm import jaccard
@@ -67,3 +68,14 @@ def test_no_links_and_empty_table(spark):
     documents = spark.createDataFrame([(2, "a b c", 1), (1, "d", 1)], "doc_id bigint, text string, node int")
     assert sorted(map(tuple, similar_groups(documents).collect())) == [(1, 1, 1), (2, 1, 2)]
     assert similar_groups(documents.limit(0)).count() == 0
+
+
+def test_bitmaps_never_overstate_the_difference():
+    rng = np.random.default_rng(3)
+    for size in (1, 60, 64, 65, 700, 5000):
+        left = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        for kept in (0, 0.4, 0.9, 1):
+            right = np.union1d(left[:int(kept * size)], rng.integers(0, 1 << 63, 1 + size // 20, dtype=np.uint64))
+            cells = jaccard._difference(jaccard._bitmap(left), jaccard._bitmap(right))
+            assert cells <= len(np.setxor1d(left, right))
+        assert jaccard._difference(jaccard._bitmap(left), jaccard._bitmap(left)) == 0
