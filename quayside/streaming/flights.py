@@ -28,13 +28,13 @@ def wide_to_means(wide: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def mean_delays_job(spark: SparkSession, lines: DataFrame, by: Sequence[str], out: str) -> DataFrame:
-    """Keep per-key totals up to date from a stream of CSV lines; return the current means."""
-    wide = streaming_totals(fl.parse_flights(lines), by)
-    sinks.changelog(wide, f"{out}/changes", f"{out}/checkpoint")
-    current = sinks.latest_state(spark, f"{out}/changes", list(by))
-    means = wide_to_means(current, by)
-    means.write.mode("overwrite").parquet(f"{out}/means")
-    return spark.read.parquet(f"{out}/means")
+    """Write the means of the keys that each trigger changed; return the current means.
+
+    ``out/changes`` has one ``batch_id`` for each trigger.
+    """
+    changed = wide_to_means(streaming_totals(fl.parse_flights(lines), by), by)
+    sinks.changelog(changed, f"{out}/changes", f"{out}/checkpoint")
+    return sinks.latest_state(spark, f"{out}/changes", [*by, "kind"])
 
 
 def delay_report_job(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:

@@ -2,6 +2,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators import flights as fl
 from quayside.plans import flights as plans
+from quayside.sources.tables import stream_table
+from quayside.streaming.flights import mean_delays_job
 
 HEADER = ("Year,Month,DayofMonth,DayOfWeek,DepTime,CRSDepTime,ArrTime,CRSArrTime,UniqueCarrier,FlightNum,"
           "TailNum,ActualElapsedTime,CRSElapsedTime,AirTime,ArrDelay,DepDelay,Origin,Dest,Distance,TaxiIn,"
@@ -81,3 +83,13 @@ def test_scan_reads_only_the_line_and_pushes_the_header_filter(spark, tables):
     assert "ReadSchema: struct<line:string>" in plan or "struct<line:string>" in plan
     assert "ArrDelay" in plan and "PushedFilters" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_stream_writes_changed_means_for_each_trigger(spark, tmp_path):
+    out, table = str(tmp_path / "run"), tmp_path / "flight_lines.parquet"
+    for lines in ([flight(1, "AA", 10, "NA"), flight(1, "BB", 5, "NA")], [flight(2, "AA", 30, "NA")]):
+        lines_df(spark, lines).coalesce(1).write.mode("append").parquet(str(table))
+        current = mean_delays_job(spark, stream_table(spark, str(tmp_path), "flight_lines"), ["carrier"], out)
+    changes = spark.read.parquet(f"{out}/changes").select("batch_id", "carrier", "n", "mean_delay")
+    assert sorted(map(tuple, changes.collect())) == [(0, "AA", 1, 10.0), (0, "BB", 1, 5.0), (1, "AA", 2, 20.0)]
+    assert sorted((r.carrier, r.n, r.mean_delay) for r in current.collect()) == [("AA", 2, 20.0), ("BB", 1, 5.0)]
