@@ -53,7 +53,7 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences that hold every word left."""
+    """Training sequences with the text of every document left."""
     return pack(docs)
 
 

@@ -1,7 +1,7 @@
 """Packing of documents into training sequences of several permitted lengths.
 
-Each task packs the documents of its own partition, up to ``POOLED_PIECES`` at a time, so no
-row is shuffled and memory doesn't grow with the table. Pieces are placed from the longest to
+Each task packs the documents of its own partition, up to ``POOLED_PIECES`` or ``POOLED_BYTES``
+at a time, so no row is shuffled and memory doesn't grow with the table. Pieces are placed from the longest to
 the shortest:
 
 * into the open sequence with the least room that still takes the piece (best fit),
@@ -13,22 +13,25 @@ At the end every sequence shrinks to the shortest permitted length that holds it
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.words import chunks, words_of
+
 CAPACITIES = (512, 1024, 2048, 4096)
 POOLED_PIECES = 1 << 17
+POOLED_BYTES = 1 << 25
 #: Cost of a sequence besides its tokens, and the length at which attention costs as much as they.
 FIXED_COST, ATTENTION_LENGTH = 32, 16384
 
-Piece = tuple[int | None, int, int]  # doc_id, first token, tokens
+Piece = tuple[int | None, int, int, bytes | None]  # doc_id, first token, tokens, text
 
 SEQUENCES = ("sequence_id bigint, capacity int, n_tokens int, doc_ids array<bigint>, "
-             "pieces array<struct<doc_id:bigint,start:bigint,n_tokens:int>>")
+             "pieces array<struct<doc_id:bigint,start:bigint,n_tokens:int,text:string>>")
 
 
 def sequence_cost(capacity: int) -> float:
@@ -61,12 +64,33 @@ def best_fit(pieces: list[Piece], capacities: Sequence[int]) -> list[tuple[int,
     return [(next(c for c in capacities if c >= sum(piece[2] for piece in held)), held) for held in sequences]
 
 
-def _pack(batches: Iterator[pa.RecordBatch], capacities: Sequence[int]) -> Iterator[pa.RecordBatch]:
+def _word_pieces(batch: pa.RecordBatch, longest: int) -> Iterator[Piece]:
+    """Texts cut before every ``longest``-th word; the pieces of a text join to the text itself."""
+    for part in chunks(batch, "text"):
+        words = words_of(part, "text")
+        data = words.data.tobytes()
+        for row, doc_id in enumerate(part.column("doc_id").to_pylist()):
+            first, last = words.first[row:row + 2].tolist()
+            begin, end = words.bounds[row:row + 2].tolist()
+            cuts = [begin, *words.starts[first + longest:last:longest].tolist(), end]
+            for i, (left, right) in enumerate(zip(cuts, cuts[1:])):
+                yield doc_id, i * longest, min(longest, last - first - i * longest), data[left:right]
+
+
+def _sized_pieces(batch: pa.RecordBatch, longest: int) -> Iterator[Piece]:
+    for doc_id, size in zip(batch.column("doc_id").to_pylist(), batch.column("size").to_pylist()):
+        for start in range(0, max(size, 1), longest):
+            yield doc_id, start, min(longest, size - start), None
+
+
+def _pack(batches: Iterator[pa.RecordBatch], capacities: Sequence[int],
+          cut: Callable[[pa.RecordBatch, int], Iterator[Piece]]) -> Iterator[pa.RecordBatch]:
     longest = max(capacities)
     number = TaskContext.get().partitionId() << 40
+    fields = [("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int32()), ("text", pa.string())]
     schema = pa.schema([
         ("sequence_id", pa.int64()), ("capacity", pa.int32()), ("n_tokens", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-        ("pieces", pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int32())])))])
+        ("pieces", pa.list_(pa.struct(fields)))])
 
     def packed(pool: list[Piece]) -> pa.RecordBatch:
         nonlocal number
@@ -74,18 +98,19 @@ def _pack(batches: Iterator[pa.RecordBatch], capacities: Sequence[int]) -> Itera
         for capacity, held in best_fit(pool, capacities):
             rows.append({"sequence_id": number, "capacity": capacity, "n_tokens": sum(piece[2] for piece in held),
                          "doc_ids": [piece[0] for piece in held],
-                         "pieces": [dict(zip(("doc_id", "start", "n_tokens"), piece)) for piece in held]})
+                         "pieces": [dict(zip(("doc_id", "start", "n_tokens", "text"), piece)) for piece in held]})
             number += 1
         return pa.RecordBatch.from_pylist(rows, schema=schema)
 
     pool: list[Piece] = []
+    held_bytes = 0
     for batch in batches:
-        for doc_id, size in zip(batch.column("doc_id").to_pylist(), batch.column("size").to_pylist()):
-            for start in range(0, max(size, 1), longest):
-                pool.append((doc_id, start, min(longest, size - start)))
-                if len(pool) == POOLED_PIECES:
-                    yield packed(pool)
-                    pool = []
+        for piece in cut(batch, longest):
+            pool.append(piece)
+            held_bytes += len(piece[3] or b"")
+            if len(pool) == POOLED_PIECES or held_bytes >= POOLED_BYTES:
+                yield packed(pool)
+                pool, held_bytes = [], 0
     if pool:
         yield packed(pool)
 
@@ -93,15 +118,17 @@ def _pack(batches: Iterator[pa.RecordBatch], capacities: Sequence[int]) -> Itera
 def pack(documents: DataFrame, size: Column | None = None, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
     """Training sequences that together hold every token of every document once.
 
-    ``size`` is the number of tokens of a row, by default that of words in ``text``. Documents
-    longer than the largest capacity are cut into pieces of that length and a rest. Null and
-    empty texts have a piece of no tokens, so that each row is listed in a sequence; repeated
-    rows are packed as often as they occur.
+    Tokens are the words of ``text``, and each piece carries its part of the text with the space
+    around the words. Where ``size`` gives the number of tokens of a row in another unit, pieces
+    have no text, only their place in the row's tokens. Documents longer than the largest capacity
+    are cut into pieces of that length and a rest. Null and empty texts have a piece of no tokens,
+    so that each row is listed in a sequence; repeated rows are packed as often as they occur.
 
     Returns ``sequence_id``, ``capacity``, ``n_tokens`` held, ``doc_ids`` and ``pieces`` (document,
-    first token and tokens) in the order in which they stand in the sequence.
+    first token, tokens and text) in the order in which they stand in the sequence.
     """
     if size is None:
-        size = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    sizes = documents.select("doc_id", F.coalesce(size, F.lit(0)).cast("bigint").alias("size"))
-    return sizes.mapInArrow(lambda batches: _pack(batches, capacities), SEQUENCES)
+        rows, cut = documents.select("doc_id", "text"), _word_pieces
+    else:
+        rows, cut = documents.select("doc_id", F.coalesce(size, F.lit(0)).cast("bigint").alias("size")), _sized_pieces
+    return rows.mapInArrow(lambda batches: _pack(batches, capacities, cut), SEQUENCES)

@@ -1,6 +1,7 @@
 """Packing into several sequence lengths. All documents are made up."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -23,6 +24,15 @@ def test_every_token_is_packed_once(spark):
     assert sum(r.n_tokens for r in got) / sum(r.capacity for r in got) > 0.95
 
 
+def test_sequences_carry_the_text(spark):
+    texts = {1: " é b\n\nc  d e\tf\u00a0g h\n", 2: "a b c d", 3: "", 4: " \n", 5: "x", 6: "w " * 50}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    pieces = [p for r in pack(documents, capacities=(2, 4)).collect() for p in r.pieces]
+    for doc_id, text in texts.items():
+        assert "".join(p.text for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == doc_id) == text
+    assert all(len(re.findall(r"[^ \t-\r]+", p.text)) == p.n_tokens for p in pieces)
+
+
 def test_best_fit_takes_the_tightest_room():
     held = best_fit([(1, 0, 6), (2, 0, 5), (3, 0, 2), (4, 0, 3)], [8])
     assert [[p[0] for p in pieces] for _, pieces in held] == [[1, 3], [2, 4]]

@@ -1,5 +1,7 @@
 """The corpus pipeline over the sample tables."""
 
+import re
+
 import corpus_pipeline
 
 
@@ -10,6 +12,8 @@ def test_stages_keep_columns_and_clean_documents(spark, odd_tables):
     out = corpus_pipeline.run(spark, odd_tables)
     packed = {d for row in out.select("doc_ids").collect() for d in row.doc_ids}
     assert before * 0.5 < len(packed) < before
+    pieces = [p for row in out.select("pieces").collect() for p in row.pieces]
+    assert sum(p.n_tokens for p in pieces) == sum(len(re.findall(r"[^ \t-\r]+", p.text)) for p in pieces) > 0
     labels = spark.read.parquet(f"{odd_tables}/labels.parquet")
     toxic = {r.doc_id for r in labels.where("toxic = 1").collect()}
     # Some 300 labelled texts are few to learn from; most toxic ones are found all the same.
