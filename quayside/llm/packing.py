@@ -5,8 +5,9 @@ at a time, so no row is shuffled and memory doesn't grow with the table. Pieces
 the shortest:
 
 * into the open sequence with the least room that still takes the piece (best fit),
-* otherwise into a new sequence of the length that costs least for each token it can expect to
-  hold. Long sequences cost more by attention, short ones by their fixed share.
+* otherwise into a new sequence of the length that costs least for each token that the pieces
+  left can put into it. Long sequences cost more by attention, short ones by their fixed share
+  and by the room that no piece fits.
 
 At the end every sequence shrinks to the shortest permitted length that holds its contents.
 """
@@ -38,10 +39,23 @@ def sequence_cost(capacity: int) -> float:
     return FIXED_COST + capacity + capacity**2 / ATTENTION_LENGTH
 
 
+def filled(sizes: int, counts: list[int], capacity: int) -> int:
+    """Tokens in a sequence filled with the longest pieces that fit; bit s of ``sizes`` is set if
+    ``counts[s]`` isn't 0."""
+    room = capacity
+    while (size := (sizes & ((2 << room) - 1)).bit_length() - 1) > 0:
+        room -= min(counts[size], room // size) * size
+        sizes &= (1 << size) - 1
+    return capacity - room
+
+
 def best_fit(pieces: list[Piece], capacities: Sequence[int]) -> list[tuple[int, list[Piece]]]:
     """Sequences as (capacity, pieces); no piece may be longer than the largest capacity."""
     capacities = sorted(capacities)
-    left = sum(piece[2] for piece in pieces)
+    counts = [0] * (capacities[-1] + 1)                # pieces left, by size
+    for piece in pieces:
+        counts[piece[2]] += 1
+    sizes = sum(1 << size for size, count in enumerate(counts) if count)
     sequences: list[list[Piece]] = []
     by_room: list[list[int]] = [[] for _ in range(capacities[-1] + 1)]
     rooms = 0                                          # bit r is set if some sequence has room r
@@ -54,11 +68,14 @@ def best_fit(pieces: list[Piece], capacities: Sequence[int]) -> list[tuple[int,
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((c for c in capacities if c >= size), key=lambda c: sequence_cost(c) / max(min(c, left), 1))
+            room = min((c for c in capacities if c >= size),
+                       key=lambda c: sequence_cost(c) / max(filled(sizes, counts, c), 1))
             at = len(sequences)
             sequences.append([])
         sequences[at].append(piece)
-        left -= size
+        counts[size] -= 1
+        if not counts[size]:
+            sizes ^= 1 << size
         by_room[room - size].append(at)
         rooms |= 1 << (room - size)
     return [(next(c for c in capacities if c >= sum(piece[2] for piece in held)), held) for held in sequences]

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from quayside.llm.packing import best_fit, pack
+from quayside.llm.packing import CAPACITIES, best_fit, pack
 
 
 def test_every_token_is_packed_once(spark):
@@ -38,6 +38,15 @@ def test_best_fit_takes_the_tightest_room():
     assert [[p[0] for p in pieces] for _, pieces in held] == [[1, 3], [2, 4]]
 
 
+def test_lengths_follow_what_the_pieces_fill():
+    def packed(*sizes):
+        return [(capacity, [p[2] for p in held]) for capacity, held in best_fit([(i, 0, n) for i, n in enumerate(sizes)], CAPACITIES)]
+
+    assert packed(*[300] * 30) == [(1024, [300] * 3)] * 10
+    # The third sequence is opened for all short pieces, which then fit the first two more tightly.
+    assert packed(700, 700, 350, 300, 300) == [(1024, [700, 300]), (1024, [700, 300]), (512, [350])]
+
+
 def test_given_sizes_and_empty_table(spark):
     documents = spark.createDataFrame([(1, 5), (2, None)], "doc_id bigint, n bigint").coalesce(1)
     assert pack(documents, F.col("n")).select("n_tokens", "capacity").collect() == [(5, 512)]
