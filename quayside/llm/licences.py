@@ -1,13 +1,15 @@
 """Licence notices in documents, found with DataFrame functions alone.
 
-Each line of a text is a paragraph. A multinomial logistic regression over its word n-grams
+Each line of a text is a paragraph, and so is each run of up to ``WRAPPED_LINES`` lines without a
+blank one, since notices are often wrapped. A multinomial logistic regression over its word n-grams
 (one to three words) names a licence family or ``unknown``. It is trained when the job starts,
 on fragments of the notices below and on sentences that only sound like notices. Probabilities
 are calibrated on fragments kept apart. A family counts only if enough n-grams of one of its
 notices are there too.
 
-Lines without any of ``CUES`` hold no notice, since every notice has one; they are left out
-before any n-gram is made.
+Of paragraphs that overlap, the one that holds most of a notice counts. Paragraphs that can't hold
+enough of any notice are left out before any n-gram is made; ``cue_phrases`` derives the test from
+the notices themselves.
 """
 
 from __future__ import annotations
@@ -21,8 +23,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.once import with_columns_once
+
 UNKNOWN = "unknown"
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain")
+WRAPPED_LINES = 1
+#: Match that each further line of a paragraph must add, so that stray words don't widen a notice.
+LINE_MATCH = 0.1
+#: Words of notices that ordinary texts are full of, also in other languages.
+COMMON_WORDS = frozenset("a all and any are by copy forms free in is mit of or person public source terms the this to under use with "
+                         "without".split())
 #: Share of a notice's n-grams that a paragraph must hold.
 LEAST_MATCH = 0.5
 LEAST_PROBABILITY = 0.5
@@ -68,6 +77,23 @@ def _grams(words: list[str]) -> set[str]:
     return {" ".join(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
 
 
+def cue_phrases() -> list[str]:
+    """Words and word pairs of which every paragraph that matches a notice has one.
+
+    For each notice, the n-grams that hold none of them are too few for ``LEAST_MATCH``.
+    """
+    def within(phrase: str, gram: str) -> bool:
+        return f" {phrase} " in f" {gram} "
+
+    cues: set[str] = set()
+    for text in (text for texts in NOTICES.values() for text in texts):
+        grams = _grams(_words(text))
+        while len(free := {gram for gram in grams if not any(within(cue, gram) for cue in cues)}) >= LEAST_MATCH * len(grams):
+            usable = sorted(gram for gram in free if gram.count(" ") < 2 and gram not in COMMON_WORDS) or sorted(free)
+            cues.add(max(usable, key=lambda phrase: sum(within(phrase, gram) for gram in free)))
+    return sorted(cues)
+
+
 def train(seed: int = 11, rounds: int = 250) -> tuple[list[str], dict[str, list[float]], list[float]]:
     """Families, n-gram weights and biases; probabilities are the softmax of their sums."""
     rng = random.Random(seed)
@@ -120,12 +146,26 @@ def _column_grams(words: Column) -> Column:
     return F.array_distinct(F.concat(runs(1), runs(2), runs(3)))
 
 
+def _paragraphs(lines: Column) -> Column:
+    """Each line of a text, and each run of lines, with its first and last line number."""
+    return F.flatten(F.transform(lines, lambda _, i: F.transform(
+        F.sequence(F.lit(1), F.least(F.lit(WRAPPED_LINES), F.size(lines) - i)), lambda n: F.struct(
+            (i + 1).alias("line"), (i + n).alias("last_line"), F.array_join(F.slice(lines, i + 1, n), "\n").alias("notice")))))
+
+
+def _apart(found: Column) -> Column:
+    """The best of the paragraphs found in a text that don't overlap."""
+    kept = F.filter(found, lambda x: F.lit(False))
+    return F.aggregate(F.array_sort(found), kept, lambda kept, x: F.when(
+        F.exists(kept, lambda y: (x.line <= y.last_line) & (y.line <= x.last_line)), kept).otherwise(F.array_append(kept, x)))
+
+
 def find_notices(documents: DataFrame) -> DataFrame:
-    """One row for each line that is a licence notice.
+    """One row for each licence notice.
 
-    Returns ``doc_id``, ``line`` (from 1), ``family``, ``probability``, ``match`` (share of the nearest
-    notice's n-grams) and ``notice``, the line itself. Null and empty texts have none, and repeated
-    rows are reported as often as they occur.
+    Returns ``doc_id``, ``line`` and ``last_line`` (from 1), ``family``, ``probability``, ``match`` (share
+    of the nearest notice's n-grams) and ``notice``, the lines themselves. Null and empty texts have
+    none, and repeated rows are reported as often as they occur.
     """
     session = documents.sparkSession
     families, weights, bias = train()
@@ -134,28 +174,36 @@ def find_notices(documents: DataFrame) -> DataFrame:
         """A small table from a literal; its size is that of the model."""
         return session.range(1).select(F.explode(F.from_json(F.lit(json.dumps(values)), schema)).alias(*names))
 
-    holds_cue = lambda text: F.expr(" or ".join(f"contains({text}, '{cue}')" for cue in CUES))
-    texts = documents.select("doc_id", "text", F.lower("text").alias("lowered")).where(holds_cue("lowered"))
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "notice")).withColumn(
-        "lowered", F.lower("notice")).where(holds_cue("lowered"))
-    words = F.regexp_extract_all("lowered", F.lit(r"([a-z0-9.]*[a-z0-9])"), F.lit(1))
+    cue = "|".join(re.escape(phrase).replace(r"\ ", "[^a-z0-9]+") for phrase in cue_phrases())
     # The rows come from files, so a task that runs again numbers them alike.
-    paragraphs = lines.select("doc_id", (F.col("line") + 1).alias("line"), "notice", _column_grams(words).alias("grams"),
-                              F.monotonically_increasing_id().alias("row"))
+    texts = documents.select("doc_id", "text").where(F.lower("text").rlike(cue)).withColumn("row", F.monotonically_increasing_id())
+    blank = F.col("notice").rlike(r"(^|\n)\s*(\n|$)")
+    lines = with_columns_once(texts, {"lines": F.split("text", "\n")}, ["row", "doc_id"])
+    paragraphs = lines.select("row", "doc_id", F.inline(_paragraphs(F.col("lines")))).where(
+        F.lower("notice").rlike(cue) & ((F.col("line") == F.col("last_line")) | ~blank))
+    words = F.regexp_extract_all(F.lower("notice"), F.lit(r"([a-z0-9.]*[a-z0-9])"), F.lit(1))
+
+    templates = table([[[sorted(_grams(_words(text))) for text in NOTICES.get(family, [])] for family in families]],
+                      "array<array<array<array<string>>>>", "templates")
+    matches = F.transform("templates", lambda family: F.coalesce(F.array_max(F.transform(
+        family, lambda x: F.size(F.array_intersect(x, F.col("grams"))) / F.size(x))), F.lit(0.0)))
+    held = ["row", "doc_id", "line", "last_line", "notice", "matches"]
+    grams = with_columns_once(with_columns_once(paragraphs, {"words": words}), {"grams": _column_grams(F.col("words"))})
+    near = with_columns_once(grams.crossJoin(F.broadcast(templates)), {"matches": matches}, [*held[:-1], "grams"]).where(
+        F.array_max("matches") >= LEAST_MATCH)
 
     model = table(weights, "map<string,array<double>>", "gram", "weights")
-    sums = paragraphs.select("row", "doc_id", "line", "notice", "grams", F.explode("grams").alias("gram")).join(
-        F.broadcast(model), "gram", "left").groupBy("row", "doc_id", "line", "notice", "grams").agg(
+    sums = near.select(*held, F.explode("grams").alias("gram")).join(F.broadcast(model), "gram", "left").groupBy(*held).agg(
         *(F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)).alias(f"sum{i}") for i in range(len(families))))
-    logits = F.array(*(F.struct((F.col(f"sum{i}") + bias[i]).alias("logit"), F.lit(family).alias("family"))
-                       for i, family in enumerate(families)))
-    best = sums.select("doc_id", "line", "notice", "grams", F.array_max(logits).alias("best"), logits.alias("logits"))
+    logits = F.array(*(F.struct((F.col(f"sum{i}") + bias[i]).alias("logit"), F.lit(family).alias("family"),
+                                F.col("matches")[i].alias("match")) for i, family in enumerate(families)))
+    best = sums.select(*held, F.array_max(logits).alias("best"), logits.alias("logits"))
     odds = F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x.logit - F.col("best.logit")))
-    named = best.select("doc_id", "line", "notice", "grams", F.col("best.family").alias("family"), (1 / odds).alias("probability"))
-
-    notices = table({family: [sorted(_grams(_words(text))) for text in texts] for family, texts in NOTICES.items()},
-                    "map<string,array<array<string>>>", "family", "templates")
-    match = F.array_max(F.transform("templates", lambda x: F.size(F.array_intersect(x, F.col("grams"))) / F.size(x)))
-    return named.where((F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY)).join(
-        F.broadcast(notices), "family").withColumn("match", match).where(F.col("match") >= LEAST_MATCH).select(
-        "doc_id", "line", "family", "probability", "match", "notice")
+    named = best.select(*held, "best.family", "best.match", (1 / odds).alias("probability")).where(
+        (F.col("family") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY) & (F.col("match") >= LEAST_MATCH))
+
+    rank = LINE_MATCH * (F.col("last_line") - F.col("line")) - F.col("match")
+    found = F.struct(F.round(rank, 6).alias("rank"), (-F.col("probability")).alias("doubt"), "line", "last_line", "family",
+                     "probability", "match", "notice")
+    return named.groupBy("row", "doc_id").agg(F.collect_list(found).alias("found")).select(
+        "doc_id", F.inline(_apart(F.col("found")))).drop("rank", "doubt")

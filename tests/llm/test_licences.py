@@ -25,3 +25,9 @@ def test_families_are_named_and_clean_lines_left_alone(spark):
     assert sorted(((r.doc_id, r.line) for r in got), key=repr) == sorted(
         [*((1, i + 1) for i in range(len(FOUND))), (4, 1), (4, 1), (None, 1)], key=repr)
     assert find_notices(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_notices_without_usual_words(spark):
+    texts = {"Distributed under CC BY 4.0": "CC-BY", "(c) 2021 Jane Doe, CC BY-SA 4.0": "CC-BY-SA"}
+    got = find_notices(spark.createDataFrame([(1, "\n\n".join(["We went home.", *texts]))], "doc_id bigint, text string"))
+    assert {r.notice: r.family for r in got.collect()} == texts
