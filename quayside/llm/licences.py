@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quayside.functions.once import with_columns_once
 
 UNKNOWN = "unknown"
-WRAPPED_LINES = 1
+WRAPPED_LINES = 4
 #: Match that each further line of a paragraph must add, so that stray words don't widen a notice.
 LINE_MATCH = 0.1
 #: Words of notices that ordinary texts are full of, also in other languages.

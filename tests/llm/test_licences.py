@@ -31,3 +31,15 @@ def test_notices_without_usual_words(spark):
     texts = {"Distributed under CC BY 4.0": "CC-BY", "(c) 2021 Jane Doe, CC BY-SA 4.0": "CC-BY-SA"}
     got = find_notices(spark.createDataFrame([(1, "\n\n".join(["We went home.", *texts]))], "doc_id bigint, text string"))
     assert {r.notice: r.family for r in got.collect()} == texts
+
+
+def test_notices_over_several_lines(spark):
+    header = ("This program is free software: you can redistribute it and/or modify\n"
+              "it under the terms of the GNU General Public License as published by\n"
+              "the Free Software Foundation, either version {} of the License, or\n"
+              "(at your option) any later version.")
+    texts = [header.format(2), header.format(3), "This file is licensed\nunder the Apache\nLicense, Version 2.0", "Licensed under the\n\nMIT"]
+    rows = [(i, f"We went home.\n\n{text}\n\nIt rained.") for i, text in enumerate(texts)]
+    got = find_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.family, r.line, r.last_line) for r in got) == [
+        (0, "GPL-2.0", 4, 5), (1, "GPL-3.0", 4, 5), (2, "Apache-2.0", 3, 5)]
