@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+#: Decimal numbers. A cast alone also takes Java forms such as ``5.5d`` and ``0x1p3``.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+#: First second of the year 10000, the end of Spark's timestamps.
+END_OF_TIME = 253_402_300_800
 
 
 def field(parts: Column, i: int) -> Column:
@@ -20,8 +24,15 @@ def strict_int(text: Column) -> Column:
 
 def finite_double(text: Column) -> Column:
     """The text as a ``double`` when it is a finite number, else null (empty, ``NaN``, words)."""
-    value = F.trim(text).try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
+    text = F.trim(text)
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def epoch_time(text: Column) -> Column:
+    """Text of epoch seconds as a timestamp; null when it isn't a number or out of range."""
+    seconds = finite_double(text)
+    return F.when(F.abs(seconds) < END_OF_TIME, F.timestamp_seconds(seconds))
 
 
 def decimal_text(number: Column) -> Column:

@@ -15,28 +15,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.once import with_columns_once
-from quayside.functions.text import decimal_text
+from quayside.functions.text import decimal_text, epoch_time, finite_double
 
 #: Keys read from a vessel message; all as text, typed afterwards.
-MESSAGE_SCHEMA = ("_ais_type string, mmsi string, x string, y string, sog string, "
-                  "tagblock_timestamp string, _corrupt_record string")
-#: An object that stands as a value and holds none itself; as many levels of them are expected.
-INNER_OBJECT = r"(?<=[:,\[]\s{0,8})\{[^{}]*\}"
-NESTED_LEVELS = 2
+MESSAGE_FIELDS = "_ais_type string, mmsi string, x string, y string, sog string, tagblock_timestamp string"
+#: Plain JSON only; the reader would otherwise also take single quotes and a bare ``NaN``.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+NO_VALUE, NOT_AN_OBJECT, NO_MMSI, NO_POSITION = "no value", "not a JSON object", "no mmsi", "no position"
+MMSI_RANGE = (100_000_000, 999_999_999)
 #: Default surveillance box (latitude and longitude bounds, degrees).
 BOX = (0.0, 100.0, 0.0, 100.0)
 INTRUSION_TEMPLATE = "Boat {mmsi} entered the zone with position {lat}, {lon} at time {time} with speed over ground {sog}"
 
 
+def json_object(value: Column, fields: str) -> Column:
+    """``fields`` of a text that is one whole JSON object, else null.
+
+    The JSON reader stops after the first value and ignores what follows. In square brackets
+    a second value or other text makes the parse fail or the array longer. Only a text with a
+    closing bracket of its own could end the array early; a parse in braces, where such a
+    bracket is an error, tells those apart.
+    """
+    listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", STRICT_JSON)
+    in_braces = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "v map<string,string>", STRICT_JSON)
+    whole = ~F.contains(value, F.lit("]")) | in_braces["v"].isNotNull()
+    return F.when((F.size(listed) == 1) & whole, F.get(listed, 0))
+
+
 def _number_text(value: Column, key: str, parsed: Column) -> Column:
-    """Text of ``key`` as sent: an unquoted number verbatim, else the parsed string value.
+    """Text of ``key`` as sent, without quotes.
 
-    Objects inside the message may have the same key, so they are blanked out first.
+    The JSON reader rewrites unquoted fractions (``10.00`` becomes ``10.0``). The text is then
+    looked up among all numbers under ``key``, also those of inner objects, by its value.
     """
-    for _ in range(NESTED_LEVELS):
-        value = F.when(value.rlike(INNER_OBJECT), F.regexp_replace(value, INNER_OBJECT, "null")).otherwise(value)
-    raw = F.regexp_extract(value, r'"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(raw != "", raw).otherwise(parsed)
+    sent = F.regexp_extract_all(value, F.lit(rf'"{key}"\s*:\s*"?(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.get(F.filter(sent, lambda text: text.try_cast("double") == parsed.try_cast("double")), 0)
+    rewritten = F.contains(parsed, F.lit(".")) & ~F.coalesce(F.array_contains(sent, parsed), F.lit(False))
+    return F.when(rewritten, F.coalesce(same, parsed)).otherwise(parsed)
 
 
 def parse_vessel_json(feed: DataFrame, value_col: str = "value") -> DataFrame:
@@ -44,26 +59,21 @@ def parse_vessel_json(feed: DataFrame, value_col: str = "value") -> DataFrame:
 
     Output adds ``mmsi, ais_type, lat, lon, sog, ts, sog_text, time_text, is_object,
     malformed, error`` to the input columns. ``lat``/``lon`` come from ``x``/``y`` (``x`` is
-    latitude). Not-available codes (91, 181, 102.3) stay as values.
+    latitude). Not-available codes (91, 181, 102.3) stay as values. Only the message's own keys
+    count, never those of objects inside it.
     """
     v = F.col(value_col)
-    j = F.from_json(v, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    staged = feed.withColumn("_j", j)
-    is_object = (v.isNotNull() & (F.trim(v) != "") & F.col("_j").isNotNull()
-                 & F.col("_j._corrupt_record").isNull() & F.json_object_keys(v).isNotNull())
-    ais_type = F.col("_j._ais_type")
-    mmsi = F.when(F.col("_j.mmsi").isNotNull(), _number_text(v, "mmsi", F.col("_j.mmsi")))
-    lat = F.col("_j.x").try_cast("double")
-    lon = F.col("_j.y").try_cast("double")
-    sog_text = _number_text(v, "sog", F.col("_j.sog"))
-    time_text = _number_text(v, "tagblock_timestamp", F.col("_j.tagblock_timestamp"))
-    texts = with_columns_once(staged, {
-        "_is_object": is_object, "_type": ais_type, "_mmsi": mmsi, "_lat": lat, "_lon": lon,
-        "_sog_text": sog_text, "_time_text": time_text}, keep=feed.columns)
-    error = (F.when(~F.col("_is_object"), F.lit("not a JSON object"))
-             .when(F.col("_mmsi").isNull(), F.lit("mmsi missing"))
-             .when((F.col("_type") == "dynamic") & (F.col("_lat").isNull() | F.col("_lon").isNull()),
-                   F.lit("dynamic message without numeric x and y")))
+    parsed = with_columns_once(feed, {"_j": json_object(v, MESSAGE_FIELDS)})
+    texts = with_columns_once(parsed, {
+        "_is_object": F.col("_j").isNotNull(), "_type": F.col("_j._ais_type"),
+        "_mmsi": _number_text(v, "mmsi", F.col("_j.mmsi")),
+        "_lat": finite_double(F.col("_j.x")), "_lon": finite_double(F.col("_j.y")),
+        "_sog_text": _number_text(v, "sog", F.col("_j.sog")),
+        "_time_text": _number_text(v, "tagblock_timestamp", F.col("_j.tagblock_timestamp"))}, keep=feed.columns)
+    error = (F.when(F.coalesce(v, F.lit("")) == "", F.lit(NO_VALUE))
+             .when(~F.col("_is_object"), F.lit(NOT_AN_OBJECT))
+             .when(F.col("_mmsi").isNull(), F.lit(NO_MMSI))
+             .when((F.col("_type") == "dynamic") & (F.col("_lat").isNull() | F.col("_lon").isNull()), F.lit(NO_POSITION)))
     ok = error.isNull()
     return texts.select(
         *feed.columns,
@@ -71,8 +81,8 @@ def parse_vessel_json(feed: DataFrame, value_col: str = "value") -> DataFrame:
         F.when(ok, F.col("_type")).alias("ais_type"),
         F.when(ok, F.col("_lat")).alias("lat"),
         F.when(ok, F.col("_lon")).alias("lon"),
-        F.when(ok, F.col("_sog_text").try_cast("double")).alias("sog"),
-        F.when(ok, F.timestamp_seconds(F.col("_time_text").try_cast("double"))).alias("ts"),
+        F.when(ok, finite_double(F.col("_sog_text"))).alias("sog"),
+        F.when(ok, epoch_time(F.col("_time_text"))).alias("ts"),
         F.when(ok, F.coalesce(F.col("_sog_text"), F.lit(""))).alias("sog_text"),
         F.when(ok, F.coalesce(F.col("_time_text"), F.lit(""))).alias("time_text"),
         F.col("_is_object").alias("is_object"),

@@ -148,10 +148,10 @@ FROM positions WHERE {_IN_BOX_SQL}
 
 PARSE_VESSEL_JSON_SQL = _MESSAGES_SQL + """
 , judged AS (
-  SELECT *, CASE WHEN NOT is_object THEN 'not a JSON object'
-                 WHEN mmsi IS NULL THEN 'mmsi missing'
-                 WHEN ais_type = 'dynamic' AND (lat IS NULL OR lon IS NULL)
-                   THEN 'dynamic message without numeric x and y' END AS error
+  SELECT *, CASE WHEN coalesce(value, '') = '' THEN 'no value'
+                 WHEN NOT is_object THEN 'not a JSON object'
+                 WHEN mmsi IS NULL THEN 'no mmsi'
+                 WHEN ais_type = 'dynamic' AND (lat IS NULL OR lon IS NULL) THEN 'no position' END AS error
   FROM fields
 )
 SELECT msg_id,
