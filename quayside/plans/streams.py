@@ -8,6 +8,7 @@ Re-running a job with the same folder resumes after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.operators import air as air_ops
 from quayside.plans.zones import zone_tables
@@ -54,7 +55,18 @@ def box_surveillance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def positions_table(spark: SparkSession, folder: str) -> DataFrame:
-    return vessels.positions_table_job(spark, _feed(spark, folder), run_folder(spark, "positions_table"))
+    return vessels.positions_table_job(spark, _feed(spark, folder), run_folder(spark, "positions_table"))[0]
+
+
+def parse_vessel_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the positions of both vessel topics; return the records set aside."""
+    first, second = (stream_table(spark, folder, name).withColumn("feed", F.lit(name)) for name in ("vessel_feed", "relay_feed"))
+    out = run_folder(spark, "vessel_positions")
+    return vessels.positions_table_job(spark, first.unionByName(second), out)[1].select("feed", "msg_id", "recv_ts", "error")
+
+
+def fleet_register(spark: SparkSession, folder: str) -> DataFrame:
+    return vessels.fleet_register_job(spark, _feed(spark, folder), run_folder(spark, "fleet_register"))
 
 
 def zone_proximity_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ def mean_delays_job(spark: SparkSession, lines: DataFrame, by: Sequence[str], ou
     ``out/changes`` has one ``batch_id`` for each trigger.
     """
     changed = wide_to_means(streaming_totals(fl.parse_flights(lines), by), by)
-    sinks.changelog(changed, f"{out}/changes", f"{out}/checkpoint")
+    sinks.changelog(changed, f"{out}/changes", f"{out}/checkpoint", fold=sinks.latest_by_batch([*by, "kind"]))
     return sinks.latest_state(spark, f"{out}/changes", [*by, "kind"])
 
 

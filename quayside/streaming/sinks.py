@@ -3,8 +3,8 @@
 * ``append_to_table``: the file sink with a checkpoint; each micro-batch is committed once.
 * ``changelog``: update-mode output written by ``foreachBatch`` into ``batch_id=N`` folders
   with dynamic partition overwrite, so a retried batch replaces its own rows only.
-  ``latest_state`` folds the changelog to the current value per key (a distributed
-  ``max_by`` on the batch id, no driver-side merge).
+  ``current_rows`` folds the changelog to the current rows, starting from the last snapshot
+  if the changelog is compacted; ``latest_state`` does so for the last value of each key.
 * ``write_branches``: one read, several outputs per micro-batch (persisted once).
 
 Every sink needs a checkpoint folder; a restart with the same folder resumes where the
@@ -59,12 +59,31 @@ def write_batch(batch: DataFrame, path: str, batch_id: int, fmt: str = "parquet"
     batch.write.mode("overwrite").format(fmt).save(f"{path}/batch_id={batch_id}")
 
 
+#: Merges rows of a changelog into current ones. Applied to its own result and further rows, it
+#: must give what it gives for all rows at once.
+Fold = Callable[[DataFrame], DataFrame]
+
+
+def latest_by_batch(keys: Sequence[str]) -> Fold:
+    """Keep the row of each key from the last batch that has one."""
+    def fold(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys]
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_last")).select(*keys, "_last.*")
+    return fold
+
+
 def changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-              available_now: bool = True, processing_time: str | None = None,
-              wait: bool = True) -> StreamingQuery:
-    """Write each trigger's changed rows (update mode) or whole result (complete mode)."""
+              available_now: bool = True, processing_time: str | None = None, wait: bool = True,
+              prepare: Fold | None = None, fold: Fold | None = None, compact_every: int = 100) -> StreamingQuery:
+    """Write each trigger's changed rows (update mode) or whole result (complete mode).
+
+    ``prepare`` is applied to each micro-batch first. With a ``fold``, every ``compact_every``
+    batches the current rows are also saved as a snapshot; pass the same one to ``current_rows``.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        write_batch(prepare(batch) if prepare else batch, path, batch_id)
+        if fold and (batch_id + 1) % compact_every == 0:
+            current_rows(df.sparkSession, path, fold, batch_id).write.mode("overwrite").parquet(_snapshot(path, batch_id))
     w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
          .foreachBatch(sink))
     return finish(_trigger(w, available_now, processing_time).start(), wait)
@@ -74,12 +93,35 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _snapshot(path: str, batch_id: int) -> str:
+    return f"{path}-snapshots/{batch_id}"
+
+
+def complete_snapshots(spark: SparkSession, path: str) -> list[int]:
+    """Batches up to which a snapshot exists; one that was interrupted has no success mark."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}-snapshots/*/_SUCCESS")
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder) or []
+    return sorted(int(status.getPath().getParent().getName()) for status in found)
+
+
+def current_rows(spark: SparkSession, path: str, fold: Fold, through: int | None = None) -> DataFrame:
+    """Current rows, with a ``batch_id``: the last snapshot merged with the batches after it.
+
+    ``through`` leaves out later batches, and snapshots that hold them or that batch itself, which
+    may be the remains of an attempt that failed.
+    """
+    rows = read_changelog(spark, path)
+    if through is not None:
+        rows = rows.where(F.col("batch_id") <= through)
+    usable = [n for n in complete_snapshots(spark, path) if through is None or n < through]
+    if usable:
+        rows = spark.read.parquet(_snapshot(path, usable[-1])).unionByName(rows.where(F.col("batch_id") > usable[-1]))
+    return fold(rows)
+
+
 def latest_state(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Current value per key: the row from the highest ``batch_id`` that changed it."""
-    changes = read_changelog(spark, path)
-    values = [c for c in changes.columns if c not in (*keys, "batch_id")]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return current_rows(spark, path, latest_by_batch(keys)).drop("batch_id")
 
 
 def last_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -90,18 +132,19 @@ def last_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_branches(df: DataFrame, branches: dict[str, Callable[[DataFrame], DataFrame]], root: str,
-                   checkpoint: str, fmt: str = "parquet", available_now: bool = True,
+                   checkpoint: str, text_branches: Sequence[str] = (), available_now: bool = True,
                    processing_time: str | None = None, wait: bool = True) -> StreamingQuery:
     """Land one stream as several outputs, each in ``root/<branch>``.
 
     Each micro-batch is persisted once and every branch function runs on it; writes go to
-    ``batch_id=N`` folders so a retried batch overwrites, never duplicates, its rows.
+    ``batch_id=N`` folders so a retried batch overwrites, never duplicates, its rows. Branches
+    are Parquet tables, but for ``text_branches``, whose one column becomes lines of text.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             for name, fn in branches.items():
-                write_batch(fn(batch), f"{root}/{name}", batch_id, fmt)
+                write_batch(fn(batch), f"{root}/{name}", batch_id, "text" if name in text_branches else "parquet")
         finally:
             batch.unpersist()
     w = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)

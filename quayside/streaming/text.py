@@ -21,7 +21,7 @@ def running_word_count_job(spark: SparkSession, records: DataFrame, out: str) ->
     Writes the changelog (one row per changed word per trigger) under ``out/changes`` and
     returns ``(updates, final counts)``; the final counts fold the changelog per word.
     """
-    sinks.changelog(running_word_counts(records), f"{out}/changes", f"{out}/checkpoint")
+    sinks.changelog(running_word_counts(records), f"{out}/changes", f"{out}/checkpoint", fold=sinks.latest_by_batch(["word"]))
     return (sinks.read_changelog(spark, f"{out}/changes"),
             sinks.latest_state(spark, f"{out}/changes", ["word"]))
 
@@ -35,9 +35,9 @@ def windowed_counts_job(spark: SparkSession, tokens: DataFrame, time_col: str, d
     count per window and token.
     """
     counts = text.windowed_word_counts(tokens, time_col, duration)
-    sinks.changelog(counts, f"{out}/changes", f"{out}/checkpoint")
-    return sinks.latest_state(spark, f"{out}/changes", ["window_start", "window_end", "word"]).select(
-        "window_start", "window_end", "word", "n")
+    keys = ["window_start", "window_end", "word"]
+    sinks.changelog(counts, f"{out}/changes", f"{out}/checkpoint", fold=sinks.latest_by_batch(keys))
+    return sinks.latest_state(spark, f"{out}/changes", keys).select(*keys, "n")
 
 
 def windowed_word_count_job(spark: SparkSession, records: DataFrame, out: str,

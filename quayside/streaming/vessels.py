@@ -3,6 +3,9 @@
 One read of the feed lands several outputs per micro-batch (raw, dynamic, static,
 alerts, quarantine). Copies of a record are dropped at the source by its key. Zone tables are built once, before
 the stream starts, and joined by broadcast, so positions are never shuffled.
+
+Monitors write their alerts, also as lines of text, in the trigger that finds them. They stop at
+the end of the input, or go on for ever if given an ``interval`` such as ``"30 seconds"``.
 """
 
 from __future__ import annotations
@@ -10,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.once import with_columns_once
 from quayside.operators import text
 from quayside.operators import vessels as vs
 from quayside.operators import zones as zn
+from quayside.operators.tracks import valid_mmsi
 from quayside.streaming import sinks
 
 FEED_COLUMNS = ["msg_id", "recv_ts", "value"]
@@ -79,8 +84,8 @@ def feed_branches_job(spark: SparkSession, feed: DataFrame, out: str, box=vs.BOX
     return result
 
 
-def box_surveillance_job(spark: SparkSession, feed: DataFrame, out: str, box=vs.BOX) -> DataFrame:
-    """Branches plus typed alerts (``out/branches/alerts``) and alert text lines."""
+def box_surveillance_job(spark: SparkSession, feed: DataFrame, out: str, box=vs.BOX, interval: str | None = None) -> DataFrame:
+    """Branches plus typed alerts (``out/branches/alerts``) and alert text lines (``alert_lines``)."""
     parsed = vs.parse_vessel_json(distinct_feed(feed))
     branches = {k: v for k, v in feed_branch_functions(box).items() if k != "alert"}
 
@@ -89,14 +94,13 @@ def box_surveillance_job(spark: SparkSession, feed: DataFrame, out: str, box=vs.
         return alerts.select("msg_id", "mmsi", F.col("lat_f").alias("lat"), F.col("lon_f").alias("lon"),
                              "time_text", "sog_text", "message")
 
-    branches["alerts"] = typed_alerts
-    sinks.write_branches(parsed, branches, f"{out}/branches", f"{out}/checkpoint")
-    spark.read.parquet(f"{out}/branches/alerts").select("message").write.mode("overwrite").text(
-        f"{out}/alert_lines")
+    branches |= {"alerts": typed_alerts, "alert_lines": lambda b: typed_alerts(b).select("message")}
+    sinks.write_branches(parsed, branches, f"{out}/branches", f"{out}/checkpoint", text_branches=["alert_lines"],
+                         processing_time=interval)
     return spark.read.parquet(f"{out}/branches/alerts").drop("batch_id")
 
 
-def zone_proximity_monitor_job(spark: SparkSession, feed: DataFrame, zones, out: str) -> DataFrame:
+def zone_proximity_monitor_job(spark: SparkSession, feed: DataFrame, zones, out: str, interval: str | None = None) -> DataFrame:
     """Raw and dynamic branches, quarantine, and segmented proximity alerts per trigger.
 
     ``zones`` carries the prepared zone tables (``segment_index()``, ``bands``, radius and
@@ -115,20 +119,71 @@ def zone_proximity_monitor_job(spark: SparkSession, feed: DataFrame, zones, out:
 
     branches = feed_branch_functions()
     branches = {"raw": branches["raw"], "dynamic": branches["dynamic"],
-                "quarantine": branches["quarantine"], "alerts": alerts}
-    sinks.write_branches(parsed, branches, f"{out}/branches", f"{out}/checkpoint")
-    spark.read.parquet(f"{out}/branches/alerts").select("message").write.mode("overwrite").text(
-        f"{out}/alert_lines")
+                "quarantine": branches["quarantine"], "alerts": alerts,
+                "alert_lines": lambda b: alerts(b).select("message")}
+    sinks.write_branches(parsed, branches, f"{out}/branches", f"{out}/checkpoint", text_branches=["alert_lines"],
+                         processing_time=interval)
     return spark.read.parquet(f"{out}/branches/alerts").select(
         "msg_id", "mmsi", "zone_id", "vertex_idx", "distance_km")
 
 
-def positions_table_job(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
-    """Land typed dynamic positions and a quarantine of unusable records."""
-    parsed = vs.parse_vessel_json(distinct_feed(feed))
+def positions_table_job(spark: SparkSession, feed: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Land typed dynamic positions and, beside them, the records that cannot be used.
+
+    Returns both tables. ``feed`` may hold several topics, told apart by a column ``feed``; equal
+    ``msg_id`` values of different topics are different records.
+    """
+    names = [c for c in ("feed",) if c in feed.columns]
+    distinct = feed.select(*names, *FEED_COLUMNS).dropDuplicates([*names, "msg_id"])
     branches = {
-        "positions": lambda b: vs.positions(b).select("msg_id", "mmsi", "lat", "lon", "sog", "ts", "recv_ts"),
-        "quarantine": lambda b: b.filter("malformed").select("msg_id", "recv_ts", "value", "error"),
+        "positions": lambda b: vs.positions(b).select(*names, "msg_id", "mmsi", "lat", "lon", "sog", "ts", "recv_ts"),
+        "quarantine": lambda b: b.filter("malformed").select(*names, "msg_id", "recv_ts", "value", "error"),
     }
-    sinks.write_branches(parsed, branches, f"{out}/branches", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/branches/positions").drop("batch_id")
+    sinks.write_branches(vs.parse_vessel_json(distinct), branches, f"{out}/branches", f"{out}/checkpoint")
+    positions, quarantine = (spark.read.parquet(f"{out}/branches/{name}").drop("batch_id") for name in branches)
+    return positions, quarantine
+
+
+REGISTER_TEXTS = ["name", "callsign", "destination"]
+
+
+def register_facts(records: DataFrame) -> DataFrame:
+    """``mmsi`` with the latest ``position`` and ``static`` record among ``records``.
+
+    Both are structs that begin with the record's time and ``msg_id``, so the larger one is later.
+    """
+    parsed = vs.parse_vessel_json(records).withColumn("mmsi", valid_mmsi(F.col("mmsi"))).where(
+        "mmsi is not null and ts is not null and ais_type in ('dynamic', 'static')")
+    texts = F.when(F.col("ais_type") == "static", vs.json_object(F.col("value"), ", ".join(f"{x} string" for x in REGISTER_TEXTS)))
+    rows = with_columns_once(parsed, {"texts": texts})
+    real = (F.col("ais_type") == "dynamic") & (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
+    clean = [F.nullif(F.regexp_replace(F.col(f"texts.{x}"), r"[@ ]+\z", ""), F.lit("")).alias(x) for x in REGISTER_TEXTS]
+    return rows.select(
+        "mmsi", F.when(real, F.struct("ts", "msg_id", "lat", "lon", "sog")).alias("position"),
+        F.when(F.col("ais_type") == "static", F.struct("ts", "msg_id", *clean)).alias("static")).where(
+        "position is not null or static is not null").groupBy("mmsi").agg(
+        F.max("position").alias("position"), F.max("static").alias("static"))
+
+
+def newest_facts(rows: DataFrame) -> DataFrame:
+    """Merge facts of each vessel; their order and repeats don't matter."""
+    return rows.groupBy("mmsi").agg(F.max("position").alias("position"), F.max("static").alias("static"), F.max("batch_id").alias("batch_id"))
+
+
+def read_register(spark: SparkSession, out: str) -> DataFrame:
+    """One current row for each vessel of a register, also while it is being kept up to date."""
+    return sinks.current_rows(spark, f"{out}/register", newest_facts).select(
+        "mmsi", F.col("position.ts").alias("position_ts"), "position.lat", "position.lon", "position.sog",
+        F.col("static.ts").alias("static_ts"), *[f"static.{x}" for x in REGISTER_TEXTS])
+
+
+def fleet_register_job(spark: SparkSession, feed: DataFrame, out: str, interval: str | None = None,
+                       compact_every: int = 100) -> DataFrame:
+    """Keep each vessel's latest position beside its latest name, call sign and destination.
+
+    Every trigger adds the latest facts among its records. As merging takes the later one, records
+    that arrive late or again change nothing, and no keys of past records are kept.
+    """
+    sinks.changelog(feed.select(*FEED_COLUMNS), f"{out}/register", f"{out}/checkpoint", "append", processing_time=interval,
+                    prepare=register_facts, fold=newest_facts, compact_every=compact_every)
+    return read_register(spark, out)

@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -93,3 +94,46 @@ def test_late_records_count_after_a_restart(spark, tmp_path):
                    for name, job in jobs.items()}
     assert results["counts"] == results["windows"] == [("a", 3), ("b", 1), ("c", 1)]
     assert results["records"] == [(1, 1), (2, 1), (3, 1), (4, 1)]
+
+
+def vessel_record(msg_id, kind, mmsi, time, **fields):
+    return (msg_id, dt.datetime(2026, 3, 2), json.dumps({"_ais_type": kind, "mmsi": mmsi, "tagblock_timestamp": time, **fields}))
+
+
+def test_register_keeps_the_latest_facts_whatever_the_order(spark, tmp_path):
+    # Made-up messages: late ones, copies, equal times, and ones that can't be used.
+    ship, other = 200000001, 200000002
+    deliveries = [
+        [vessel_record(1, "dynamic", ship, 100, x=1, y=1, sog=5), vessel_record(2, "static", ship, 90, name="OLD@@", destination="ROME")],
+        [vessel_record(3, "static", str(ship), "200", name=" New  Name @ @", callsign="@@@"), vessel_record(4, "dynamic", ship, 50, x=9, y=9),
+         vessel_record(5, "static", other, 10, name="B")],
+        [vessel_record(1, "dynamic", ship, 100, x=1, y=1, sog=5), vessel_record(6, "dynamic", ship, 100, x=2, y=2), vessel_record(7, "static", ship, 150, name="LATE"),
+         vessel_record(8, "Dynamic", ship, 900, x=3, y=3), vessel_record(9, "dynamic", ship, 901, x=91, y=3), vessel_record(10, "dynamic", 5, 902, x=1, y=3)]]
+    for number, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, "msg_id long, recv_ts timestamp, value string").coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "feed.parquet"))
+        register = vessels.fleet_register_job(spark, stream_table(spark, str(tmp_path), "feed"), str(tmp_path / "out"), compact_every=2)
+        assert register.count() == min(number + 1, 2)
+    time = lambda seconds: dt.datetime(1970, 1, 1) + dt.timedelta(seconds=seconds)
+    assert sorted(map(tuple, register.collect())) == [
+        (ship, time(100), 2.0, 2.0, None, time(200), " New  Name", None, None), (other, None, None, None, None, time(10), "B", None, None)]
+
+
+def test_both_topics_land_with_their_malformed_records(spark, tmp_path):
+    rows = [vessel_record(1, "dynamic", 1, 1, x=1, y=1), (2, dt.datetime(2026, 3, 2), "{bad")]
+    feed = spark.createDataFrame(rows * 2, "msg_id long, recv_ts timestamp, value string")
+    for name in ("a", "b"):
+        feed.withColumn("feed", F.lit(name)).coalesce(1).write.mode("append").parquet(str(tmp_path / "feeds.parquet"))
+    positions, quarantine = vessels.positions_table_job(spark, stream_table(spark, str(tmp_path), "feeds"), str(tmp_path / "out"))
+    assert sorted((r.feed, r.msg_id) for r in positions.collect()) == [("a", 1), ("b", 1)]
+    assert sorted((r.feed, r.msg_id, r.error) for r in quarantine.collect()) == [("a", 2, "not a JSON object"), ("b", 2, "not a JSON object")]
+
+
+def test_monitor_writes_alert_lines_in_each_trigger(spark, tmp_path):
+    for msg_id in (1, 2):
+        spark.createDataFrame([vessel_record(msg_id, "dynamic", msg_id, 1, x=1, y=1)], "msg_id long, recv_ts timestamp, value string").coalesce(
+            1).write.mode("append").parquet(str(tmp_path / "feed.parquet"))
+        alerts = vessels.box_surveillance_job(spark, stream_table(spark, str(tmp_path), "feed"), str(tmp_path / "out"))
+        lines = spark.read.text(str(tmp_path / "out/branches/alert_lines")).where("value <> ''")
+        assert sorted(r.value for r in lines.collect()) == sorted(r.message for r in alerts.collect())
+        assert alerts.count() == lines.select("batch_id").distinct().count() == msg_id
