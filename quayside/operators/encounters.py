@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geo import haversine_km, lat_reach_deg, lon_reach_deg
 from quayside.functions.joins import broadcast_if_small
+from quayside.functions.once import with_columns_once
 from quayside.functions.tables import saved
 
 RADIUS_KM = 20.0
 MAX_MINUTES = 30.0
 #: Positions of one cell that a task compares with all in reach; fuller cells are dealt out.
 CROWDED = 2000
+POSITION = ["mmsi", "us", "lat", "lon"]
 CELL = ["row", "column", "slot"]
 
 
@@ -38,25 +40,25 @@ class Grid:
         far = F.least(F.greatest(F.abs(row * self.height), F.abs((row + 1) * self.height)), F.lit(90.0))
         return F.greatest(F.floor(180 / lon_reach_deg(far, self.radius_km)), F.lit(1))
 
-    def home(self, lat: Column, lon: Column, us: Column) -> Column:
-        row = self._row(lat)
-        columns = self._columns(row)
-        return F.struct(row.alias("row"), F.pmod(F.floor((lon + 180) * columns / 360), columns).alias("column"),
-                        F.floor(us / self.slot_us).alias("slot"))
-
-    def in_reach(self, lat: Column, lon: Column, us: Column) -> Column:
-        """Every cell that may hold a position in reach."""
-        reach = lon_reach_deg(lat, self.radius_km)
-        rows = F.sequence(self._row(lat - self.reach_deg), self._row(lat + self.reach_deg))
+    def home(self, rows: DataFrame) -> DataFrame:
+        """Each position in its own cell."""
+        rows = with_columns_once(rows, {"row": self._row(F.col("lat"))})
+        rows = with_columns_once(rows, {"columns": self._columns(F.col("row"))})
+        column = F.pmod(F.floor((F.col("lon") + 180) * F.col("columns") / 360), "columns")
+        return rows.select(*POSITION, "row", column.alias("column"), F.floor(F.col("us") / self.slot_us).alias("slot"))
+
+    def in_reach(self, rows: DataFrame) -> DataFrame:
+        """Each position in every cell that may hold another one in reach."""
+        lat, lon, us = F.col("lat"), F.col("lon"), F.col("us")
+        rows = rows.select(*POSITION, F.explode(F.sequence(self._row(lat - self.reach_deg), self._row(lat + self.reach_deg))).alias("row"))
+        rows = with_columns_once(rows, {"columns": self._columns(F.col("row")), "reach": lon_reach_deg(lat, self.radius_km)})
+        rows = with_columns_once(rows, {
+            name: F.floor((lon + side * F.col("reach") + 180) * F.col("columns") / 360) for name, side in (("first", -1), ("last", 1))})
+        # A reach that goes around the pole takes in each column once.
+        last = F.least("last", F.col("first") + F.col("columns") - 1)
+        rows = rows.select(*POSITION, "row", "columns", F.explode(F.sequence("first", last)).alias("column"))
         slots = F.sequence(F.floor((us - self.reach_us) / self.slot_us), F.floor((us + self.reach_us) / self.slot_us))
-
-        def cells(row: Column) -> Column:
-            columns = self._columns(row)
-            first, last = (F.floor((lon + side * reach + 180) * columns / 360) for side in (-1, 1))
-            last = F.least(last, first + columns - 1)
-            return F.flatten(F.transform(F.sequence(first, last), lambda column: F.transform(slots, lambda slot: F.struct(
-                row.alias("row"), F.pmod(column, columns).alias("column"), slot.alias("slot")))))
-        return F.flatten(F.transform(rows, cells))
+        return rows.select(*POSITION, "row", F.pmod("column", "columns").alias("column"), F.explode(slots).alias("slot"))
 
 
 def vessel_encounters(positions: DataFrame, radius_km: float = RADIUS_KM, max_minutes: float = MAX_MINUTES,
@@ -72,18 +74,14 @@ def vessel_encounters(positions: DataFrame, radius_km: float = RADIUS_KM, max_mi
     reach of it are sent to each. Meetings are added up before they are shuffled.
     """
     grid = Grid(radius_km, max_minutes)
-    us = F.unix_micros("ts")
-    rows = saved(positions.select("mmsi", "ts", "lat", "lon").distinct(), "positions")
-    homes = rows.select("mmsi", us.alias("us"), "lat", "lon", grid.home(F.col("lat"), F.col("lon"), us).alias("cell")).select(
-        "mmsi", "us", "lat", "lon", "cell.*")
-    others = rows.select("mmsi", us.alias("us"), "lat", "lon", F.explode(grid.in_reach(F.col("lat"), F.col("lon"), us)).alias("cell")).select(
-        "mmsi", "us", "lat", "lon", "cell.*")
+    rows = saved(positions.select("mmsi", F.unix_micros("ts").alias("us"), "lat", "lon").distinct(), "positions")
+    homes, others = grid.home(rows), grid.in_reach(rows)
 
     full = broadcast_if_small(saved(homes.groupBy(*CELL).agg(F.ceil(F.count("*") / crowded).cast("int").alias("shares")).where(
         "shares > 1"), "crowded"))
     shares = F.coalesce("shares", F.lit(1))
     homes = homes.join(full, CELL, "left").withColumn(
-        "share", F.pmod(F.xxhash64("mmsi", "us", "lat", "lon"), shares).cast("int")).drop("shares")
+        "share", F.pmod(F.xxhash64(*POSITION), shares).cast("int")).drop("shares")
     others = others.join(full, CELL, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1))).drop("shares")
 
     a, b = homes.alias("a"), others.alias("b")

@@ -28,8 +28,8 @@ BOX = (0.0, 100.0, 0.0, 100.0)
 INTRUSION_TEMPLATE = "Boat {mmsi} entered the zone with position {lat}, {lon} at time {time} with speed over ground {sog}"
 
 
-def json_object(value: Column, fields: str) -> Column:
-    """``fields`` of a text that is one whole JSON object, else null.
+def with_json_object(df: DataFrame, value: Column, fields: str, name: str) -> DataFrame:
+    """Add ``fields`` of a text that is one whole JSON object as a struct, else null.
 
     The JSON reader stops after the first value and ignores what follows. In square brackets
     a second value or other text makes the parse fail or the array longer. Only a text with a
@@ -39,7 +39,8 @@ def json_object(value: Column, fields: str) -> Column:
     listed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{fields}>>", STRICT_JSON)
     in_braces = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), "v map<string,string>", STRICT_JSON)
     whole = ~F.contains(value, F.lit("]")) | in_braces["v"].isNotNull()
-    return F.when((F.size(listed) == 1) & whole, F.get(listed, 0))
+    return with_columns_once(with_columns_once(df, {name: listed}), {
+        name: F.when((F.size(name) == 1) & whole, F.get(name, F.lit(0)))}, keep=df.columns)
 
 
 def _number_text(value: Column, key: str, parsed: Column) -> Column:
@@ -63,7 +64,7 @@ def parse_vessel_json(feed: DataFrame, value_col: str = "value") -> DataFrame:
     count, never those of objects inside it.
     """
     v = F.col(value_col)
-    parsed = with_columns_once(feed, {"_j": json_object(v, MESSAGE_FIELDS)})
+    parsed = with_json_object(feed, v, MESSAGE_FIELDS, "_j")
     texts = with_columns_once(parsed, {
         "_is_object": F.col("_j").isNotNull(), "_type": F.col("_j._ais_type"),
         "_mmsi": _number_text(v, "mmsi", F.col("_j.mmsi")),

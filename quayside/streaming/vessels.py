@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.once import with_columns_once
 from quayside.operators import text
 from quayside.operators import vessels as vs
 from quayside.operators import zones as zn
@@ -154,8 +153,8 @@ def register_facts(records: DataFrame) -> DataFrame:
     """
     parsed = vs.parse_vessel_json(records).withColumn("mmsi", valid_mmsi(F.col("mmsi"))).where(
         "mmsi is not null and ts is not null and ais_type in ('dynamic', 'static')")
-    texts = F.when(F.col("ais_type") == "static", vs.json_object(F.col("value"), ", ".join(f"{x} string" for x in REGISTER_TEXTS)))
-    rows = with_columns_once(parsed, {"texts": texts})
+    static = F.when(F.col("ais_type") == "static", F.col("value"))
+    rows = vs.with_json_object(parsed, static, ", ".join(f"{x} string" for x in REGISTER_TEXTS), "texts")
     real = (F.col("ais_type") == "dynamic") & (F.abs("lat") <= 90) & (F.abs("lon") <= 180)
     clean = [F.nullif(F.regexp_replace(F.col(f"texts.{x}"), r"[@ ]+\z", ""), F.lit("")).alias(x) for x in REGISTER_TEXTS]
     return rows.select(
