@@ -85,17 +85,20 @@ def features(data: np.ndarray, bounds: np.ndarray, bag: Bag) -> Iterator[tuple[n
             yield np.full(len(again), REPEATED_WORD, dtype=np.int32), owner[again]
 
 
-def counts(batches: Iterator[pa.RecordBatch], bag: Bag) -> Iterator[pa.RecordBatch]:
-    """``buckets`` and ``counts`` of each text, with its ``label``."""
+def bags(batches: Iterator[pa.RecordBatch], bag: Bag) -> Iterator[pa.RecordBatch]:
+    """The ``buckets`` of each text and their ``shares`` of its features, as packed numbers."""
+    kind = np.min_scalar_type(bag.buckets - 1)
     for batch in batches:
         for part in chunks(batch, "text"):
             keys = [text.astype(np.int64) * bag.buckets + bucket
                     for bucket, text in features(*string_bytes(part.column("text")), bag)]
             keys, n = np.unique(np.concatenate(keys), return_counts=True)
-            ends = np.searchsorted(keys, np.arange(part.num_rows + 1) * bag.buckets).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(x.astype(np.int32)))
-                     for x in (keys % bag.buckets, n)]
-            yield pa.RecordBatch.from_arrays([part.column("label"), *lists], names=["label", "buckets", "counts"])
+            ends = np.searchsorted(keys, np.arange(part.num_rows + 1) * bag.buckets)
+            packed = [((keys[a:b] % bag.buckets).astype(kind).tobytes(), (n[a:b] / max(n[a:b].sum(), 1)).astype(np.float32).tobytes())
+                      for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("label"), *(pa.array(x, type=pa.binary()) for x in zip(*packed))],
+                names=["doc_id", "label", "buckets", "shares"])
 
 
 @dataclass
@@ -113,26 +116,29 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(total / np.maximum(n, 1) + self.bias, -30, 30)))
 
 
-def train(rows: list[tuple[int, np.ndarray, np.ndarray]], bag: Bag, dimensions: int = 8, epochs: int = 12,
+Texts = list[tuple[int, np.ndarray, np.ndarray]]    # label 0 or 1, buckets, shares
+
+
+def train(rows: Texts, bag: Bag, dimensions: int = 8, epochs: int = 12,
           rate: float = 0.3, batch: int = 64, least_texts: int = 3, least_steps: int = 300,
           seed: int = 7) -> Model:
-    """Learn vectors and softmax from rows of (label 0 or 1, buckets, counts).
+    """Learn vectors and softmax from labelled texts.
 
     Buckets of fewer than ``least_texts`` texts keep a zero vector. Steps are scaled by AdaGrad;
     few rows are gone through more often, for ``least_steps`` in all.
     """
     rng = np.random.default_rng(seed)
     labels = np.array([row[0] for row in rows], dtype=np.int64)
-    seen = np.bincount(np.concatenate([row[1] for row in rows]), minlength=bag.buckets) >= least_texts
-    column = np.cumsum(seen) - 1
+    texts = np.zeros(bag.buckets, dtype=np.int64)
+    for _, buckets, _ in rows:
+        texts[buckets] += 1
+    seen = texts >= least_texts
+    column = (np.cumsum(seen) - 1).astype(np.int32)
     width = int(seen.sum())
     vectors = rng.normal(0, 0.1, (width, dimensions)).astype(np.float32)
     softmax = rng.normal(0, 0.1, (dimensions, 2)).astype(np.float32)
     bias = np.log(np.maximum(np.bincount(labels, minlength=2), 1) / len(rows)).astype(np.float32)
-    sparse = []
-    for _, buckets, n in rows:
-        kept = seen[buckets]
-        sparse.append((column[buckets[kept]], (n[kept] / n.sum()).astype(np.float32)))
+    sparse = [(column[buckets[seen[buckets]]], shares[seen[buckets]]) for _, buckets, shares in rows]
     slopes = [np.full(x.shape, 1e-8, dtype=np.float32) for x in (vectors, softmax, bias)]
     # Averages of thousands of features are small numbers; this scale makes them of order one.
     scale = np.float32(np.sqrt(np.mean([len(x) for x, _ in sparse]) + 1))
@@ -161,25 +167,41 @@ def train(rows: list[tuple[int, np.ndarray, np.ndarray]], bag: Bag, dimensions:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """``text`` and ``label`` of up to ``rows`` labelled documents, chosen by a hash of ``doc_id``.
+    """``doc_id``, ``text`` and ``label`` of up to ``rows`` labelled documents, chosen by a hash of ``doc_id``.
 
     Labels other than 0 and 1 don't count. Only the chosen ids, which are few, are sent to the
-    tasks that read the documents.
+    tasks that read the documents. An id that repeats brings one text.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label").limit(2 * rows)
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
+def _learn(batches: Iterator[pa.RecordBatch], bag: Bag, options: dict) -> Iterator[pa.RecordBatch]:
+    kind, rows = np.min_scalar_type(bag.buckets - 1), []
+    for batch in batches:
+        ids, labels = batch.column("doc_id").to_pylist(), batch.column("label").to_pylist()
+        for doc_id, label, buckets, shares in zip(ids, labels, batch.column("buckets"), batch.column("shares")):
+            rows.append((doc_id, label, np.frombuffer(buckets.as_buffer(), dtype=kind), np.frombuffer(shares.as_buffer(), dtype=np.float32)))
+    # The order in which rows arrive differs if a task runs again; the model mustn't.
+    rows = [row[1:] for row in sorted(rows, key=lambda row: row[0]) if len(row[2])]
+    if rows:
+        model = train(rows, bag, **options)
+        yield pa.RecordBatch.from_pydict({"table": [model.table.tobytes()], "bias": [model.bias]})
 
 
 def fit(labelled: DataFrame, bag: Bag, default: float, **options) -> Model:
-    """Train on a bounded table of ``text`` and ``label``; without rows all texts score ``default``."""
-    schema = "label int, buckets array<int>, counts array<int>"
-    rows = labelled.select("text", "label").mapInArrow(lambda batches: counts(batches, bag), schema).toArrow()
-    found = [(label, buckets.values.to_numpy(), n.values.to_numpy()) for label, buckets, n in zip(
-        rows.column("label").to_pylist(), rows.column("buckets"), rows.column("counts")) if len(buckets)]
+    """Train on a bounded table of ``doc_id``, ``text`` and ``label``; without rows all texts score ``default``.
+
+    Many tasks count the features. A single one learns from them, as every step of the descent
+    builds on the one before it. The driver receives the finished table alone.
+    """
+    counted = labelled.select("doc_id", "text", "label").mapInArrow(
+        lambda batches: bags(batches, bag), "doc_id bigint, label int, buckets binary, shares binary")
+    found = counted.repartition(1).mapInArrow(lambda batches: _learn(batches, bag, options), "table binary, bias double").first()
     if not found:
         return Model(bag, np.zeros(bag.buckets), float(np.log(max(default, 1e-12) / max(1 - default, 1e-12))))
-    return train(found, bag, **options)
+    return Model(bag, np.frombuffer(found.table), found.bias)
 
 
 def with_score(documents: DataFrame, model: Model, name: str = "score") -> DataFrame:
