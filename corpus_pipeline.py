@@ -7,7 +7,7 @@ classifiers learn from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.frames import read_documents, row_key
@@ -24,24 +24,31 @@ TOXIC = 0.3
 GOOD = 0.7
 
 
+def _blank() -> Column:
+    return F.coalesce(F.trim("text"), F.lit("")) == ""
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity is below ``TOXIC``; empty texts stay."""
     model = fit_toxicity(docs, training_labels(spark, folder))
     scored = with_score(docs, model, "_toxicity")
-    return scored.where((F.col("_toxicity") < TOXIC) | (F.trim("text") == "") | F.col("text").isNull()).select(docs.columns)
+    return scored.where((F.col("_toxicity") < TOXIC) | _blank()).select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose quality is at least ``GOOD``."""
+    """Documents whose quality is at least ``GOOD``; null, empty and blank texts count as good."""
     model = fit_quality(docs, training_labels(spark, folder))
-    return with_score(docs, model, "_quality").where(F.col("_quality") >= GOOD).select(docs.columns)
+    return with_score(docs, model, "_quality").where((F.col("_quality") >= GOOD) | _blank()).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, and one row of it."""
-    copies = similar_groups(docs).where("component_id < doc_id").select("doc_id").distinct()
-    kept = docs.withColumn("_row_key", row_key()).join(copies, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "_row_key"]).select(docs.columns)
+    """The document with the smallest id of each group of near copies, and one row of it.
+
+    Rows that repeat an id with another text are documents of their own.
+    """
+    copies = similar_groups(docs).where("not first").select("row_key").distinct()
+    kept = docs.withColumn("_row_key", row_key())
+    return kept.join(copies, kept["_row_key"] == copies["row_key"], "left_anti").dropDuplicates(["doc_id", "_row_key"]).select(docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,12 +9,10 @@ Finding all links takes these steps:
    partner. So its first ``n - a + k`` shingles and the partner's have ``k`` or more in common.
    Each document takes the ``k`` that promises the least work: a longer prefix is more to look
    up, but leaves fewer candidates to verify. A pair must share the smaller of its two ``k``.
-3. Rare shingles lead to pairs of candidates. Bitmaps of both sets give the least number of
-   shingles in which they differ, which rules out most pairs that only quote the same passage.
-   A shingle in more than ``LISTED`` sets doesn't spell out its pairs; it only ties its
-   documents together.
-4. Candidates that hang together are verified in blocks, each set being shipped about once. A
-   block returns only enough links to connect its groups.
+3. Documents that share enough of their prefixes are candidates. Bitmaps of both sets give the
+   least number of shingles in which they differ, which rules out most pairs that only quote the
+   same passage.
+4. The candidates left are verified on full sets, in blocks.
 
 Documents with equal sets count as one throughout, so copies cost nothing after the first step.
 """
@@ -24,37 +22,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
-from quayside.llm.components import components
-from quayside.llm.frames import row_key, saved, spread
-from quayside.llm.words import chunks, mix, rolling, words_of
+from quayside.llm.frames import row_key, saved
+from quayside.llm.overlap import (
+    KIND, bitmap, can_link, candidate_ties, distinct_sets, named_groups, set_key, shingle_sets, verified_ties)
+from quayside.llm.words import chunks
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-LISTED = 48
 COUNTERS = 1 << 20
 MOST_MATCHES = 8
 #: Work to verify a candidate, in looked-up list entries.
 VERIFY_COST = 8
-BLOCK_TOKENS, BLOCK_SETS = 1 << 20, 1 << 10
-PLACES = "array<struct<cluster:bigint,left:int,right:int>>"
-
-
-def _sets(part: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of each text; short texts are one shingle as a whole."""
-    words = words_of(part, "text")
-    hashes = words.hashes(fold_case=True)
-    runs = rolling(hashes, size)
-    for first, last in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if last - first >= size:
-            yield np.unique(runs[first:last - size + 1])
-        else:
-            yield rolling(hashes[first:last], last - first) if last > first else hashes[:0]
 
 
 def _common(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -62,110 +44,48 @@ def _common(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
     total = np.zeros(COUNTERS, dtype=np.int64)
     for batch in batches:
         for part in chunks(batch, "text"):
-            cells = np.concatenate([*_sets(part, size), np.zeros(0, dtype=np.uint64)]) % np.uint64(COUNTERS)
+            cells = np.concatenate([*shingle_sets(part, size), np.zeros(0, dtype=np.uint64)]) % np.uint64(COUNTERS)
             total += np.bincount(cells.astype(np.int64), minlength=COUNTERS)
     cells = np.flatnonzero(total > 2 * total.mean() + 8)
     yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "n"])
 
 
-def _bitmap(tokens: np.ndarray) -> bytes:
-    """Whether each cell holds an odd number of tokens, with at least one cell for each token.
-
-    A token that only one of two sets has changes one cell, so sets differ in no fewer tokens
-    than cells. Halves of a bitmap, combined by exclusive or, are the bitmap of half the size.
-    """
-    cells = 1 << max(len(tokens) - 1, 63).bit_length()
-    held = np.bincount((tokens % np.uint64(cells)).astype(np.int64), minlength=cells)
-    return np.packbits(held.astype(np.uint8) & 1).tobytes()
-
-
-def _difference(left: bytes, right: bytes) -> int:
-    """Cells in which two bitmaps differ, once the longer one is folded to the other's size."""
-    both = np.frombuffer(left + right, dtype=np.uint8).reshape(-1, min(len(left), len(right)))
-    return int(np.bitwise_count(np.bitwise_xor.reduce(both)).sum())
-
-
-@F.pandas_udf(LongType())
-def _differing(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([_difference(x, y) for x, y in zip(left, right)], dtype="int64")
+def _prefix(tokens: np.ndarray, percent: int, common: np.ndarray) -> tuple[int, np.ndarray]:
+    """How many shingles a partner must share with the prefix, and the prefix."""
+    n = len(tokens)
+    if not can_link(n, percent):
+        return 1, tokens[:0]
+    shared = -(-percent * n // 100)
+    seen = common[(tokens % np.uint64(COUNTERS)).astype(np.int64)]
+    order = np.argsort(seen, kind="stable")
+    k = np.arange(1, max(min(MOST_MATCHES, shared), 1) + 1)
+    length = np.minimum(n - shared + k, n)
+    lists = np.r_[0, np.cumsum(seen[order])][length]
+    best = int(np.argmin(length + lists * (1 + VERIFY_COST / k)))
+    return int(k[best]), tokens[order[:length[best]]]
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in chunks(batch, "text"):
-            sizes, keys, bitmaps, matches, prefixes = [], [], [], [], []
-            for tokens in _sets(part, size):
-                n = len(tokens)
-                sizes.append(n)
-                keys.append(int(mix(tokens.sum(keepdims=True) + np.uint64(n))[0].view(np.int64)) if n else None)
-                bitmaps.append(_bitmap(tokens))
-                shared = -(-percent * n // 100)
-                seen = common[(tokens % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.argsort(seen, kind="stable")
-                k = np.arange(1, max(min(MOST_MATCHES, shared), 1) + 1)
-                length = np.minimum(n - shared + k, n)
-                lists = np.r_[0, np.cumsum(seen[order])][length]
-                k = int(k[np.argmin(length + lists * (1 + VERIFY_COST / k))])
-                matches.append(k)
-                prefixes.append(tokens[order[:min(n - shared + k, n)]].view(np.int64))
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
-            tokens = np.concatenate([*prefixes, np.zeros(0, dtype=np.int64)])
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), part.column("row_key"), pa.array(keys, type=pa.int64()),
-                pa.array(sizes, type=pa.int64()), pa.array(bitmaps, type=pa.binary()), pa.array(matches, type=pa.int32()),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)),
-            ], names=["doc_id", "row_key", "node", "n_shingles", "bitmap", "matches", "prefix"])
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in chunks(batch, "text"):
-            sets = [tokens.tobytes() for tokens in _sets(part, size)]
-            yield pa.RecordBatch.from_arrays([part.column("node"), part.column("places"), pa.array(sets, type=pa.binary())],
-                                             names=["node", "places", "tokens"])
-
-
-def _connect(table: pa.Table, percent: int) -> pa.Table:
-    """Link the sets of a block; each set but the first of its group gets one row."""
-    # Repeated rows bring a set more than once.
-    nodes, order = np.unique(table.column("node").to_numpy(), return_index=True)
-    packed = table.column("tokens").to_pylist()
-    sets = [np.frombuffer(packed[i], dtype=np.uint64) for i in order]
-    sizes = np.array([len(x) for x in sets])
-    tokens, column = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    used = np.bincount(column) > 1
-    rank = np.cumsum(used) - 1
-    owner, column = owner[used[column]], rank[column[used[column]]]
-    by_column = np.argsort(column, kind="stable")
-    owner, column = owner[by_column], column[by_column]
-    both = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    step = 1 << 12
-    for start in range(0, int(used.sum()), step):
-        a, b = np.searchsorted(column, (start, start + step))
-        held = np.zeros((len(sets), step), dtype=np.float32)
-        held[owner[a:b], column[a:b] - start] = 1
-        both += held @ held.T
-    linked = 100 * both.astype(np.int64) >= percent * (sizes[:, None] + sizes - both.astype(np.int64))
-    label = np.full(len(sets), -1)
-    for first in range(len(sets)):
-        if label[first] < 0:
-            group = front = np.arange(len(sets)) == first
-            while front.any():
-                front = linked[front].any(axis=0) & ~group
-                group = group | front
-            label[group] = first
-    tied = np.flatnonzero(label != np.arange(len(sets)))
-    return pa.table({"a": nodes[tied], "b": nodes[label[tied]]})
+            rows = []
+            for tokens in shingle_sets(part, size):
+                matches, prefix = _prefix(tokens, percent, common)
+                rows.append((set_key(tokens), len(tokens), bitmap(tokens), matches, len(prefix), bitmap(prefix), prefix.view(np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("row_key"), *(pa.array(x, type=kind) for x, kind in zip(zip(*rows), (
+                    pa.int64(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary(), pa.list_(pa.int64()))))],
+                names=["doc_id", "row_key", *(x.split()[0] for x in KIND.split(", ")), "prefix"])
 
 
 def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+    """``doc_id, n_shingles, component_id, row_key, first`` for every row of ``documents``.
 
     Words are compared without regard to the case of ``A-Z``. ``component_id`` is the smallest
     ``doc_id`` that can be reached by links of at least ``percent`` percent similarity. Texts
     without words have no shingles and link with nothing. Repeated rows and rows that repeat an
-    id are documents like others; rows without an id link, but name no group.
+    id are documents like others; rows without an id link, but name no group. ``first`` marks the
+    row that stands for its group (see ``named_groups``).
     """
     texts = documents.select("doc_id", row_key().alias("row_key"), "text")
     counted = texts.select("text").mapInArrow(lambda batches: _common(batches, shingle_words), "cell bigint, n bigint")
@@ -176,41 +96,8 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
 
     signed = texts.mapInArrow(
         lambda batches: _prefixes(batches, shingle_words, percent, counters.value),
-        "doc_id bigint, row_key bigint, node bigint, n_shingles bigint, bitmap binary, matches int, prefix array<bigint>")
-    members = saved(signed.select("doc_id", "row_key", "node", "n_shingles", "bitmap"))
-    kinds = saved(members.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "row_key")).alias("row"), F.max("n_shingles").alias("n"), F.max("bitmap").alias("bitmap")))
-    entries = signed.select("node", "matches", F.explode("prefix").alias("token"))
-    shared = entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    entries = saved(entries.join(spread(shared.select("token")), "token", "left_semi").distinct())
-
-    lists = entries.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("least")).where("sets > 1")
-    listed = entries.join(spread(lists), "token")
-    short = listed.where(F.col("sets") <= LISTED).select("token", "node", "matches")
-    pairs = short.alias("x").join(short.alias("y"), "token").where("x.node > y.node").groupBy(
-        F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
-        F.count("*").alias("n"), F.min(F.least("x.matches", "y.matches")).alias("needed")).where("n >= needed")
-    x, y = (kinds.select(F.col("node").alias(side), F.struct("n", "bitmap").alias(f"{side}_set")) for side in "ab")
-    most = (100 - percent) * (F.col("a_set.n") + F.col("b_set.n")) / (100 + percent)
-    pairs = pairs.join(x, "a").join(y, "b").where(F.abs(F.col("a_set.n") - F.col("b_set.n")) <= most).where(
-        _differing("a_set.bitmap", "b_set.bitmap") <= most)
-    ties = listed.where(F.col("sets") > LISTED).select(F.col("node").alias("a"), F.col("least").alias("b"))
-    clusters = components(pairs.select("a", "b").unionByName(ties))
-
-    chosen = saved(kinds.join(clusters, "node").select("row", "node", "n", F.col("component").alias("cluster")))
-    blocks = chosen.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.sum("n") / BLOCK_TOKENS), F.ceil(F.count("*") / BLOCK_SETS)).cast("int").alias("blocks"))
-    own, other = F.pmod(F.xxhash64("node"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    placed = chosen.join(spread(blocks), "cluster").select("row", "node", F.transform(other, lambda x: F.struct(
-        F.col("cluster"), F.least(own, x).alias("left"), F.greatest(own, x).alias("right"))).alias("places"))
-    same_row = (texts.row_key == placed.row.row_key) & texts.doc_id.eqNullSafe(placed.row.doc_id)
-    sets = texts.join(placed, same_row).select("node", "places", "text").mapInArrow(
-        lambda batches: _full_sets(batches, shingle_words), f"node bigint, places {PLACES}, tokens binary")
-    links = sets.select("node", F.explode("places").alias("place"), "tokens").groupBy("place").applyInArrow(
-        lambda table: _connect(table, percent), "a bigint, b bigint")
-
-    groups = components(links)
-    named = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(spread(names), "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        f"doc_id bigint, row_key bigint, {KIND}, prefix array<bigint>")
+    members = saved(signed.drop("prefix"))
+    kinds = distinct_sets(members)
+    candidates = candidate_ties(signed.select(F.explode("prefix").alias("key"), "node"), kinds, percent)
+    return named_groups(members, verified_ties(texts, kinds, candidates, shingle_words, percent))

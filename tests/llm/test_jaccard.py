@@ -6,9 +6,11 @@ import re
 import numpy as np
 import pytest
 
-from quayside.llm import jaccard
+from quayside.llm import overlap
 from quayside.llm.jaccard import similar_groups
 
+COLUMNS = ["doc_id", "n_shingles", "component_id"]
+
 
 def shingles(text, size):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -57,16 +59,16 @@ def made_up_rows(seed):
 
 @pytest.mark.parametrize("size,percent,listed", [(4, 85, 48), (5, 80, 4)])
 def test_equals_comparison_of_all_pairs(spark, monkeypatch, size, percent, listed):
-    monkeypatch.setattr(jaccard, "LISTED", listed)
-    monkeypatch.setattr(jaccard, "BLOCK_SETS", 10)
+    monkeypatch.setattr(overlap, "LISTED", listed)
+    monkeypatch.setattr(overlap, "BLOCK_SETS", 10)
     rows = made_up_rows(size)
-    got = similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), size, percent).collect()
+    got = similar_groups(spark.createDataFrame(rows, "doc_id bigint, text string"), size, percent).select(*COLUMNS).collect()
     assert sorted(map(tuple, got), key=repr) == plain(rows, size, percent)
 
 
 def test_no_links_and_empty_table(spark):
     documents = spark.createDataFrame([(2, "a b c", 1), (1, "d", 1)], "doc_id bigint, text string, node int")
-    assert sorted(map(tuple, similar_groups(documents).collect())) == [(1, 1, 1), (2, 1, 2)]
+    assert sorted(map(tuple, similar_groups(documents).select(*COLUMNS).collect())) == [(1, 1, 1), (2, 1, 2)]
     assert similar_groups(documents.limit(0)).count() == 0
 
 
@@ -76,6 +78,6 @@ def test_bitmaps_never_overstate_the_difference():
         left = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
         for kept in (0, 0.4, 0.9, 1):
             right = np.union1d(left[:int(kept * size)], rng.integers(0, 1 << 63, 1 + size // 20, dtype=np.uint64))
-            cells = jaccard._difference(jaccard._bitmap(left), jaccard._bitmap(right))
+            cells = overlap.difference(overlap.bitmap(left), overlap.bitmap(right))
             assert cells <= len(np.setxor1d(left, right))
-        assert jaccard._difference(jaccard._bitmap(left), jaccard._bitmap(left)) == 0
+        assert overlap.difference(overlap.bitmap(left), overlap.bitmap(left)) == 0
