@@ -13,14 +13,24 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a table in the shared checkpoint folder and go on from there.
+def saved_at(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` as a table in the shared checkpoint folder; go on from there, and name its folder.
 
     Tables of numbers take a fraction of the room that serialised rows take.
     """
     table = run_folder(df.sparkSession, "saved")
     df.write.parquet(table)
-    return df.sparkSession.read.schema(df.schema).parquet(table)
+    return df.sparkSession.read.schema(df.schema).parquet(table), table
+
+
+def saved(df: DataFrame) -> DataFrame:
+    return saved_at(df)[0]
+
+
+def remove(spark: SparkSession, table: str) -> None:
+    """Remove a table that ``saved_at`` wrote in this run and that nothing reads any more."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def spread(df: DataFrame) -> DataFrame:

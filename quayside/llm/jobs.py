@@ -11,7 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm import minhash
 from quayside.llm.bpe import decoder, encoder
+from quayside.llm.clusters import cluster_vectors, whole_numbers
 from quayside.llm.fingerprints import fingerprint, likeness
 from quayside.llm.frames import read_documents
 from quayside.llm.hosts import apply_rules
@@ -21,6 +23,7 @@ from quayside.llm.neighbours import Row, map_with_next
 from quayside.llm.packing import pack
 from quayside.llm.quality import fit_quality
 from quayside.llm.repeats import remove_repeats
+from quayside.llm.search import best_documents
 from quayside.llm.subwords import Model, with_score
 from quayside.llm.toxicity import fit_toxicity
 from quayside.llm.warc import RECORD_URN, read_archive, write_archive
@@ -101,7 +104,27 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their four-word shingles."""
-    return similar_groups(read_documents(spark, folder), shingle_words=4, percent=85)
+    return similar_groups(read_documents(spark, folder), shingle_words=4, percent=85).select("doc_id", "n_shingles", "component_id")
+
+
+def minhash_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their five-word shingles, found by signatures."""
+    return minhash.near_copies(read_documents(spark, folder), shingle_words=5, percent=85).select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings of 64 components in 40 clusters, after five rounds of moving the centroids."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").where(F.size("embedding") == 64)
+    vectors = table.select("vec_id", whole_numbers(F.col("embedding")).alias("vector")).where("vector is not null")
+    seed_order = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return cluster_vectors(vectors, k=40, rounds=5, seed_order=seed_order).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return best_documents(read_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), best=50)
 
 
 FINGERPRINTS = pa.schema([

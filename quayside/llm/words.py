@@ -8,7 +8,7 @@ Python string is made for them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,8 +89,9 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    gap = is_separator(data)
+def find_words(data: np.ndarray, bounds: np.ndarray, separates: Callable[[np.ndarray], np.ndarray] = is_separator) -> Words:
+    """Maximal runs of bytes that don't separate words; these must all be ASCII."""
+    gap = separates(data)
     before = np.empty(len(data) + 1, dtype=bool)
     before[0], before[1:] = True, gap
     cut = bounds[bounds < len(data)]
@@ -116,6 +117,12 @@ def string_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def list_column(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Values and bounds of a column of number lists without copying; there may be no nulls."""
+    bounds = column.offsets.to_numpy()
+    return column.values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
 def chunks(batch: pa.RecordBatch, column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of whole rows holding about ``limit`` text bytes each."""
     _, bounds = string_bytes(batch.column(column))
