@@ -105,13 +105,18 @@ def _sums(batches: Iterator[pa.RecordBatch], k: int, size: int) -> Iterator[pa.R
                                       "total": pa.array(list(total), type=pa.list_(pa.int64()))})
 
 
-def _statistics(state: DataFrame, k: int, size: int) -> list:
-    """``n``, ``farthest``, ``inertia`` and componentwise sums of each cluster; ``k`` rows."""
+def _statistics(state: DataFrame, k: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[int]]]:
+    """Number of vectors, farthest and summed distance, and componentwise sums of each cluster."""
     parts = state.select("vector", "cluster", "distance").mapInArrow(
         lambda batches: _sums(batches, k, size), "cluster int, n bigint, farthest bigint, inertia bigint, total array<bigint>")
-    exact = [F.sum(F.col("total")[i].cast("decimal(38,0)")).alias(f"t{i}") for i in range(size)]
-    return parts.groupBy("cluster").agg(F.sum("n").alias("n"), F.max("farthest").alias("farthest"), F.sum("inertia").alias("inertia"),
-                                        *exact).orderBy("cluster").collect()
+    facts = np.zeros((3, k), dtype=np.int64)
+    total = [[0] * size for _ in range(k)]
+    for row in parts.select("cluster", "n", "farthest", "inertia", F.posexplode("total").alias("place", "part")).groupBy("cluster", "place").agg(
+            F.sum("n").alias("n"), F.max("farthest").alias("farthest"), F.sum("inertia").alias("inertia"),
+            F.sum(F.col("part").cast("decimal(38,0)")).alias("total")).collect():
+        facts[:, row.cluster] = row.n, row.farthest, row.inertia
+        total[row.cluster][row.place] = int(row.total)
+    return *facts, total
 
 
 def cluster_vectors(vectors: DataFrame, k: int, rounds: int, seed_order: Column) -> DataFrame:
@@ -137,12 +142,13 @@ def cluster_vectors(vectors: DataFrame, k: int, rounds: int, seed_order: Column)
         state, path, last = *saved_at(moved), path
         if last:
             remove(spark, last)                    # the table of the round before has been read for the last time
-        found = _statistics(state, k, size)
+        n, farthest, inertia, total = _statistics(state, k, size)
         if number < rounds:
             before = centroids
-            centroids = np.array([[int(row[f"t{i}"]) // row.n for i in range(size)] if row.n else old.tolist()
-                                  for row, old in zip(found, before)], dtype=np.int64)
-            loosened = loosening(before, centroids, np.sqrt([row.farthest for row in found]))
-    facts = spark.createDataFrame([(row.cluster, row.inertia, sum(row.inertia for row in found), c.tolist())
-                                   for row, c in zip(found, centroids)], "cluster int, cluster_inertia bigint, inertia bigint, centroid array<int>")
+            centroids = np.array([[x // count for x in row] if count else old for row, count, old in zip(
+                total, n.tolist(), before.tolist())], dtype=np.int64)
+            loosened = loosening(before, centroids, np.sqrt(farthest))
+    facts = spark.createDataFrame(
+        [(i, one, sum(inertia.tolist()), c) for i, (one, c) in enumerate(zip(inertia.tolist(), centroids.tolist()))],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid array<int>")
     return state.join(F.broadcast(facts), "cluster").select(*(x.split()[0] for x in result.split(", ")))
