@@ -219,7 +219,8 @@ def verified_ties(texts: DataFrame, kinds: DataFrame, candidates: DataFrame, siz
     placed = _in_blocks(_in_classes(chosen, percent), "component")
     placed = placed.groupBy("row", "node").agg(F.flatten(F.collect_list("places")).alias("places"))
     same_row = (texts.row_key == placed.row.row_key) & texts.doc_id.eqNullSafe(placed.row.doc_id)
-    sets = texts.join(placed, same_row).select("node", "places", "text")
+    # Texts are shuffled once at any size, instead of sending ids to all tasks while they are few.
+    sets = texts.join(placed.hint("merge"), same_row).select("node", "places", "text")
     sets = sets.mapInArrow(lambda batches: _full_sets(batches, size), sets.drop("text").withColumn("tokens", F.lit(b"")).schema)
     return sets.select("node", F.explode("places").alias("place"), "tokens").groupBy("place").applyInArrow(
         lambda table: _connect(table, percent), "a bigint, b bigint")
