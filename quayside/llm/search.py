@@ -33,7 +33,7 @@ BEST = 50
 #: Items searched for at once; more are searched for in blocks.
 ITEM_BLOCK = 2000
 BUCKET_DOCUMENTS = 2048
-#: Documents with the most terms, which give each item a first score to beat.
+#: About how many documents, those with the most terms, give each item a first score to beat.
 FIRST_BUCKET = 4096
 #: Share of documents from which on a term is common.
 COMMON = 0.05
@@ -172,15 +172,15 @@ def _search_block(documents: DataFrame, rows: list, best: int) -> DataFrame:
     items = Items(terms, weights, holding > COMMON * size.n, size.n, size.terms or 1)
 
     output, candidates = "item int, doc_id bigint, score bigint", vectors.where("doc_id is not null and size(terms) > 0")
-    longest = candidates.orderBy(F.desc(F.size("terms")), "doc_id").limit(FIRST_BUCKET)
+    order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     least = np.zeros(len(rows), dtype=np.int64)
     nothing = least.copy()
-    for row in longest.mapInArrow(lambda batches: _search(batches, items, nothing, best), output).groupBy("item").agg(
-            F.count("*").alias("n"), F.min("score").alias("least")).where(F.col("n") >= best).collect():
-        least[row.item] = row.least
+    most = candidates.agg(F.percentile_approx(F.size("terms"), max(1 - FIRST_BUCKET / max(size.n, 1), 0.0), 10_000)).first()[0] or 0
+    first = candidates.where(F.size("terms") >= most).mapInArrow(lambda batches: _search(batches, items, nothing, best), output)
+    for row in first.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).where(F.col("rank") == best).collect():
+        least[row.item] = row.score
 
     found = candidates.mapInArrow(lambda batches: _search(batches, items, least, best), output)
-    order = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
     names = F.broadcast(spark.createDataFrame([(i, row.item_id) for i, row in enumerate(rows)], "item int, item_id bigint"))
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).join(names, "item").select(
         "item_id", "rank", "doc_id", "score")
