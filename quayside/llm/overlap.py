@@ -179,7 +179,7 @@ def candidate_ties(entries: DataFrame, kinds: DataFrame, percent: int) -> DataFr
     of the keys take the place of counting them.
     """
     shared = entries.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most")
-    entries = saved(entries.join(spread(shared.select("key")), "key", "left_semi").distinct())
+    entries = saved(entries.join(spread(shared.select("key")).hint("merge"), "key", "left_semi").distinct())
     lists = entries.groupBy("key").agg(F.count("*").alias("members"))
     listed = entries.join(spread(lists), "key")
     short = listed.where(F.col("members") <= LISTED).select("key", "node", F.lit(-1).cast("bigint").alias("size_class"), F.lit(True).alias("home"))
