@@ -134,3 +134,17 @@ def air_quality_report(readings: DataFrame, thresholds: DataFrame, min_count: in
         reading_verdict(F.col("value"), F.col("threshold")).alias("verdict"),
         "n", mean.alias("running_mean"),
         F.when(warm, running_verdict(mean, F.col("threshold"))).alias("running_verdict"))
+
+
+def hourly_air_quality(readings: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Mean and highest reading of each pollutant and UTC hour, judged against the threshold.
+
+    ``n_bad`` counts readings above the threshold. The hour is ``Bad`` if its mean reaches it.
+    Readings without a time or a threshold don't count.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / 3_600_000_000) * 3600)
+    hours = with_threshold(readings.where("ts is not null"), thresholds).groupBy("pollutant", "threshold", hour.alias("hour_start")).agg(
+        F.count("*").alias("n"), F.sum((F.col("value") > F.col("threshold")).cast("bigint")).alias("n_bad"),
+        F.avg("value").alias("mean_value"), F.max("value").alias("max_value"))
+    return hours.select("pollutant", "hour_start", "n", "n_bad", "mean_value", "max_value",
+                        running_verdict(F.col("mean_value"), F.col("threshold")).alias("verdict"))

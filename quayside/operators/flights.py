@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.text import field, strict_int
@@ -123,3 +123,35 @@ def delay_report(carrier_means: DataFrame, day_means: DataFrame, kinds_df: DataF
 def kinds_frame(spark) -> DataFrame:
     """The seven delay kinds as a one-column frame (the report's row set)."""
     return spark.createDataFrame([(k,) for k in KINDS], "kind string")
+
+
+#: A flight that arrives fewer minutes late than this is on time.
+ON_TIME_MINUTES = 15
+
+
+def route_punctuality(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row for each ``origin`` and ``dest``: flights, cancellations, diversions and delays.
+
+    ``on_time`` is the share of arrival delays under 15 minutes. ``median_delay`` and ``p90_delay``
+    are the smallest delays that at least 50 and 90 percent of the route's don't exceed. They come
+    from counts for each minute of delay, so a busy route is never collected in one place.
+    """
+    text = F.regexp_replace(F.col(line_col), r"\s+\z", "")
+    f = F.split(text, ",", -1)
+    flights = lines.where(~F.col(line_col).contains(HEADER_MARK)).select(f.alias("f")).where(
+        (F.size("f") >= MIN_FIELDS) & strict_int(F.get("f", F.lit(3))).isNotNull())
+    number = lambda i: F.when(strict_int(F.get("f", F.lit(i))) == 1, 1).otherwise(0)
+    counts = flights.groupBy(F.get("f", F.lit(16)).alias("origin"), F.get("f", F.lit(17)).alias("dest"),
+                             strict_int(F.get("f", F.lit(14))).alias("delay")).agg(
+        F.count("*").alias("n"), F.sum(number(21)).alias("cancelled"), F.sum(number(23)).alias("diverted"))
+    route = Window.partitionBy("origin", "dest")
+    known = F.when(F.col("delay").isNotNull(), F.col("n"))
+    ranked = counts.withColumn("known", F.sum(known).over(route)).withColumn(
+        "up_to", F.sum(known).over(route.orderBy(F.asc_nulls_last("delay"))))
+
+    def percentile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("known"), F.col("delay")))
+    return ranked.groupBy("origin", "dest").agg(
+        F.sum("n").alias("n_flights"), F.sum("cancelled").alias("n_cancelled"), F.sum("diverted").alias("n_diverted"),
+        (F.sum(F.when(F.col("delay") < ON_TIME_MINUTES, F.col("n")).otherwise(F.when(F.col("delay").isNotNull(), 0))) / F.max("known")).alias("on_time"),
+        percentile(50).alias("median_delay"), percentile(90).alias("p90_delay"))

@@ -22,6 +22,10 @@ def parse_readings(spark: SparkSession, folder: str) -> DataFrame:
     return _readings(spark, folder).select("line_id", "sensor_id", "pollutant", "unit", "ts", "value")
 
 
+def hourly_air_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return air.hourly_air_quality(_readings(spark, folder), _thresholds(spark, folder))
+
+
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """All feeds as one reading stream; the feed is the file's last path part."""
     lines = read_table(spark, folder, "sensor_lines")

@@ -37,6 +37,10 @@ def day_carrier_mean_delays(spark: SparkSession, folder: str) -> DataFrame:
     return fl.mean_delays(_flights(spark, folder), DAY_CARRIER)
 
 
+def route_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    return fl.route_punctuality(read_table(spark, folder, "flight_lines").select("line"))
+
+
 def report_from_flights(spark: SparkSession, flights: DataFrame) -> DataFrame:
     """The per-kind report; carrier figures are rolled up from the day-carrier totals."""
     day_totals = fl.delay_totals(flights, DAY_CARRIER)
