@@ -255,8 +255,8 @@ def segment_cell_index(vertices: DataFrame, segments: DataFrame, radius_km: floa
     ``radius_km + slack_km``, so cells are covered with that reach. Each element carries
     the representative and the segment's vertices in order.
     """
-    seg_vertices = (segments.join(vertices, "zone_id")
-                    .filter(F.col("vertex_idx").between(F.col("start_idx"), F.col("end_idx")))
+    seg_vertices = (segments.withColumn("vertex_idx", F.explode(F.sequence("start_idx", "end_idx")))
+                    .join(vertices, ["zone_id", "vertex_idx"])
                     .groupBy("zone_id", "segment_idx", "rep_idx")
                     .agg(F.sort_array(F.collect_list(F.struct("vertex_idx", "lat", "lon"))).alias("vertices")))
     reps = vertices.select("zone_id", F.col("vertex_idx").alias("rep_idx"),
@@ -328,13 +328,18 @@ def _no_match():
                     F.lit(None).cast("double").alias("distance_km"))
 
 
-def _matches(joined: DataFrame, match: Column, array_col: str) -> DataFrame:
-    """Rows whose fold found a vertex, with ``vertex_idx`` and ``distance_km`` (fold run once)."""
+def _segment_match(segment_idx=None, refined=None, rep_km=None, vertex_idx=None, distance_km=None) -> Column:
+    fields = {"segment_idx": (segment_idx, "int"), "refined": (refined, "boolean"), "rep_km": (rep_km, "double"),
+              "vertex_idx": (vertex_idx, "bigint"), "distance_km": (distance_km, "double")}
+    return F.struct(*[(F.lit(None) if value is None else value).cast(kind).alias(name) for name, (value, kind) in fields.items()])
+
+
+def _matches(joined: DataFrame, match: Column, array_col: str, found: tuple[str, ...] = ("vertex_idx", "distance_km")) -> DataFrame:
+    """Rows whose fold found a vertex, with the fields ``found`` of the match (fold run once)."""
     keep = [c for c in joined.columns if c != array_col]
     once = with_columns_once(joined, {"_m": match}, keep=keep)
     return (once.filter(F.col("_m.vertex_idx").isNotNull())
-            .select(*keep, F.col("_m.vertex_idx").alias("vertex_idx"),
-                    F.col("_m.distance_km").alias("distance_km")))
+            .select(*keep, *[F.col(f"_m.{name}").alias(name) for name in found]))
 
 
 def first_vertex_within(lat: Column, lon: Column, vertices: Column, radius_km: float,
@@ -391,13 +396,14 @@ def first_segment_match(lat: Column, lon: Column, segments: Column, radius_km: f
     the slack band past it with a vertex at most ``radius_km`` away (report that vertex)."""
     def step(acc, s):
         dr = haversine_km(lat, lon, s["rep_lat"], s["rep_lon"])
-        near = F.struct(s["rep_idx"].alias("vertex_idx"), dr.alias("distance_km"))
-        refined = first_vertex_within(lat, lon, s["vertices"], radius_km, inclusive=True)
+        near = _segment_match(s["segment_idx"], F.lit(False), dr, s["rep_idx"], dr)
+        vertex = first_vertex_within(lat, lon, s["vertices"], radius_km, inclusive=True)
+        refined = _segment_match(s["segment_idx"], F.lit(True), dr, vertex["vertex_idx"], vertex["distance_km"])
         found = (F.when(dr < F.lit(radius_km), near)
                  .when(dr <= F.lit(radius_km + slack_km), refined)
-                 .otherwise(_no_match()))
+                 .otherwise(_segment_match()))
         return F.when(acc["vertex_idx"].isNull(), found).otherwise(acc)
-    return F.aggregate(segments, _no_match(), step)
+    return F.aggregate(segments, _segment_match(), step)
 
 
 def first_segment_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km: float,
@@ -408,7 +414,7 @@ def first_segment_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km:
         reach = haversine_km(lat, lon, ch["c_lat"], ch["c_lon"]) - ch["r_km"] <= F.lit(radius_km + slack_km)
         return F.when(acc["vertex_idx"].isNull() & reach,
                       first_segment_match(lat, lon, ch["segments"], radius_km, slack_km)).otherwise(acc)
-    return F.aggregate(chunks, _no_match(), step)
+    return F.aggregate(chunks, _segment_match(), step)
 
 
 def slow_positions(positions_df: DataFrame, max_sog: float = MAX_SOG) -> DataFrame:
@@ -445,11 +451,15 @@ def zone_proximity_segmented(positions_df: DataFrame, segment_index: DataFrame,
                              cell_deg: float = CELL_DEG, band_deg: float = BAND_DEG,
                              key: str = "msg_id") -> DataFrame:
     """Filter-and-refine proximity: representatives first, single vertices only in the band
-    from ``radius_km`` to ``radius_km + slack_km``. Outside positions only."""
+    from ``radius_km`` to ``radius_km + slack_km``. Outside positions only.
+
+    Adds ``zone_id``, the ``segment_idx`` that matched, ``rep_km`` to its representative, whether
+    it was ``refined``, and the ``vertex_idx`` and ``distance_km`` to report.
+    """
     joined = _join_cells(positions_df, segment_index.drop("segments"), "chunks", cell_deg,
                          radius_km + slack_km)
     m = first_segment_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km, slack_km)
-    hits = _matches(joined, m, "chunks")
+    hits = _matches(joined, m, "chunks", ("segment_idx", "refined", "rep_km", "vertex_idx", "distance_km"))
     return not_inside_pair(hits, bands, band_deg, key)
 
 

@@ -123,6 +123,16 @@ def zone_proximity_segmented(spark: SparkSession, folder: str) -> DataFrame:
         ["msg_id", "zone_id"])
 
 
+def zone_positions_nearest_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Proximity alerts with the boundary segment behind them.
+
+    ``refined`` tells alerts whose segment lies just past the radius, where single vertices decide.
+    """
+    hits = segmented_alerts(_positions(spark, folder), zone_tables(spark, folder))
+    return hits.select("msg_id", "zone_id", "mmsi", "segment_idx", "refined", "rep_km", "vertex_idx", "distance_km").dropDuplicates(
+        ["msg_id", "zone_id"])
+
+
 def proximity_messages(spark: SparkSession, folder: str) -> DataFrame:
     hits = segmented_alerts(_positions(spark, folder), zone_tables(spark, folder))
     return zn.proximity_messages(hits).select("msg_id", "zone_id", "distance_km", "message").dropDuplicates(

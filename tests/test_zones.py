@@ -100,8 +100,8 @@ def test_segmented_matches_a_plain_scan(spark, tables):
     segs = {}
     for r in z.segments.orderBy("segment_idx").collect():
         segs.setdefault(r.zone_id, []).append((r.start_idx, r.end_idx, r.rep_idx))
-    got = {(r.msg_id, r.zone_id): (r.vertex_idx, r.distance_km)
-           for r in plans.zone_proximity_segmented(spark, tables).collect()}
+    got = {(r.msg_id, r.zone_id): (r.segment_idx, r.refined, r.vertex_idx, r.rep_km, r.distance_km)
+           for r in plans.zone_positions_nearest_band(spark, tables).collect()}
     pos = plans._positions(spark, tables)
     pos = zn.slow_positions(pos).select("msg_id", "lat", "lon").dropDuplicates(["msg_id"])
     inside = {(r.msg_id, r.zone_id) for r in zn.contained_in(pos, z.bands).collect()}
@@ -110,20 +110,21 @@ def test_segmented_matches_a_plain_scan(spark, tables):
         for zone, seg_list in segs.items():
             if (p.msg_id, zone) in inside:
                 continue
-            for s, e, rep in seg_list:
+            for n, (s, e, rep) in enumerate(seg_list):
                 dr = haversine(p.lat, p.lon, *verts[zone][rep])
                 if dr < 100:
-                    expected[(p.msg_id, zone)] = (rep, dr)
+                    expected[(p.msg_id, zone)] = (n, False, rep, dr, dr)
                     break
                 if dr <= 102:
                     hit = next(((i, d) for i in range(s, e + 1)
                                 for d in [haversine(p.lat, p.lon, *verts[zone][i])] if d <= 100), None)
                     if hit:
-                        expected[(p.msg_id, zone)] = hit
+                        expected[(p.msg_id, zone)] = (n, True, hit[0], dr, hit[1])
                         break
     assert set(got) == set(expected)
-    for k, (idx, d) in expected.items():
-        assert got[k][0] == idx and abs(got[k][1] - d) < 1e-6
+    for k, match in expected.items():
+        assert got[k][:3] == match[:3]
+        assert max(abs(a - b) for a, b in zip(got[k][3:], match[3:])) < 1e-6
 
 
 def test_cells_cover_the_antimeridian(spark):
