@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -20,6 +19,9 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tokenizers import Regex
+from tokenizers.normalizers import NFC, Lowercase, Sequence
+from tokenizers.pre_tokenizers import Split
 
 from quayside.llm.frames import extended
 from quayside.llm.words import chunks
@@ -28,6 +30,9 @@ KEPT_WORDS = 1 << 20
 KEPT_PAIRS = 1 << 22
 #: Text bytes encoded at once; more of them share the checks of new words.
 ENCODED_BYTES = 8 << 20
+#: No letter, number or combining mark has this code or a higher one, except for a few marks
+#: that every Unicode version treats alike.
+LAST_LETTER = 0x40000
 #: Characters that Unicode counts as white space.
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 END = "</w>"
@@ -40,17 +45,34 @@ def _byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-def _members(category: str, stop: int) -> str:
-    """Characters below ``stop`` of a general category, as ranges for a pattern."""
-    codes = [-2, *(c for c in range(stop) if unicodedata.category(chr(c))[0] == category), stop + 1]
-    edges = [i for i in range(1, len(codes)) if codes[i] != codes[i - 1] + 1]
-    return "".join(f"{chr(codes[a])}-{chr(codes[b - 1])}" for a, b in zip(edges, edges[1:]))
+def _ranges(characters: str) -> str:
+    """Characters in ascending order, as ranges for a pattern."""
+    codes = np.frombuffer(characters.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    breaks = np.flatnonzero(np.diff(codes) != 1)
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(codes[np.r_[0, breaks + 1]], codes[np.r_[breaks, len(codes) - 1]]))
 
 
-def _word_pattern(split: str, stop: int) -> re.Pattern:
-    """``split`` for texts of characters below ``stop``; few characters make it fast."""
-    letters = _members("L", stop)
-    for name, members in ((r"\p{L}", letters), (r"\p{N}", _members("N", stop)), (r"\s", SPACES)):
+def _members(category: str) -> str:
+    """Characters of a general category in the Unicode version of the tokenizers library."""
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, LAST_LETTER)]))
+    others = Split(Regex(rf"[^\p{{{category}}}]+"), "removed")
+    return "".join(part for part, _ in others.pre_tokenize_str(characters))
+
+
+def _recent() -> str:
+    """Characters whose case or combining class may differ between Unicode versions.
+
+    These are the ones that Python's tables lack, and marks that came after Unicode 3.2.
+    """
+    old = unicodedata.ucd_3_2_0.category
+    return "".join(c for c in map(chr, [*range(0x250, 0xD800), *range(0xE000, LAST_LETTER)]) if old(c) == "Cn"
+                   and (unicodedata.category(c) == "Cn" or unicodedata.combining(c)))
+
+
+def _word_pattern(split: str, letters: str, numbers: str) -> re.Pattern:
+    """``split`` with these letters and numbers; few characters make it fast."""
+    letters = _ranges(letters)
+    for name, members in ((r"\p{L}", letters), (r"\p{N}", _ranges(numbers)), (r"\s", SPACES)):
         split = split.replace(name, members)
     return re.compile(f"[{letters}]+|{split}")
 
@@ -95,9 +117,12 @@ class WordBpe:
         self.spelling, self.spelling_ends = self._letters(spelled)
 
         split = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.find_latin = _word_pattern(split, 0x250).findall
-        self.find_words = _word_pattern(split, sys.maxunicode + 1).findall
+        letters, numbers = _members("L"), _members("N")
+        self.find_latin = _word_pattern(split, *("".join(c for c in x if c < "\u0250") for x in (letters, numbers))).findall
+        self.find_words = _word_pattern(split, letters, numbers).findall
         self.beyond_latin = re.compile("[^\x00-\u024f]").search
+        self.recent = re.compile(f"[{_ranges(_recent())}]").search
+        self.normal = Sequence([NFC(), Lowercase()]).normalize_str
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split
         self.tokens = {i: token for token, i in (model["vocab"] | self.special).items()}
@@ -200,9 +225,13 @@ class WordBpe:
         self.known.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
     def split(self, text: str) -> list[str]:
-        # Characters are lower-cased one by one, so a final sigma is like any other.
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.find_words(text) if self.beyond_latin(text) else self.find_latin(text)
+        beyond = self.beyond_latin(text)
+        if beyond and self.recent(text):
+            text = self.normal(text)
+        else:
+            # Characters are lower-cased one by one, so a final sigma is like any other.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return self.find_words(text) if beyond or self.beyond_latin(text) else self.find_latin(text)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""

@@ -3,10 +3,11 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from quayside.llm.bpe import decode, encode
+from quayside.llm.bpe import WordBpe, decode, encode
 
 
 @pytest.fixture(scope="module")
@@ -33,3 +34,16 @@ def test_equals_the_tokenizers_library(spark, vocabulary):
     assert [r.ids for r in got] == expected
     assert [r.decoded for r in got] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
     assert encode(documents.limit(0), vocabulary).count() == 0
+
+
+def test_every_character_as_in_the_library(vocabulary):
+    """Alone, between letters, and with combining marks around it."""
+    library = Tokenizer.from_file(vocabulary)
+    with open(vocabulary, encoding="utf-8") as file:
+        bpe = WordBpe(file.read())
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x33500 or c % 97 == 0 or 0xE0000 <= c < 0xE0200)]
+    for form in ("a{}b", "a\u0315{}\u0334 "):
+        texts = [" ".join(form.format(c) for c in characters[i:i + 50]) for i in range(0, len(characters), 50)]
+        expected = [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+        got = [np.frombuffer(x, dtype="<u4").tolist() for x in bpe.encode(texts)]
+        assert [t for t, a, b in zip(texts, got, expected) if a != b] == []
