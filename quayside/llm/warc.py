@@ -135,17 +135,31 @@ class _Range:
                 yield found[0]
 
 
-def _parse(content: bytes) -> dict:
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by lower-case name; bytes that aren't UTF-8 become replacement characters."""
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, _, value in lines}
+
+
+def _parse(content: bytes) -> dict | None:
+    """The record, or None if it lacks its type, id or length."""
     head, _, rest = content.partition(b"\r\n\r\n")
-    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
-    http, _, payload = rest[:int(fields["content-length"])].partition(b"\r\n\r\n")
+    fields = _fields(head)
+    length = fields.get("content-length", "")
+    if not (length.isascii() and length.isdigit() and "warc-type" in fields and "warc-record-id" in fields):
+        return None
+    http, payload = {}, rest[:int(length)]
+    # Other blocks, such as notes on the crawl or converted text, are payload from their first byte.
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        sent, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(sent)
     revisit = fields["warc-type"] == "revisit"
-    sent = [line.partition(b":")[2] for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
+    size = http.get("content-length", "") if revisit else ""
     digest = fields.get("warc-payload-digest", "").rpartition(":")[2] or None
     return {"record_id": fields["warc-record-id"].strip("<>"), "record_type": fields["warc-type"], "url": fields.get("warc-target-uri"),
             "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
             "payload_digest": digest if revisit else b32encode(sha1(payload).digest()).decode(),
-            "payload_bytes": int(sent[0]) if revisit and sent else len(payload), "payload": None if revisit else payload}
+            "payload_bytes": int(size) if size.isascii() and size.isdigit() else len(payload), "payload": None if revisit else payload}
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +171,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with system.open_input_file(path) as file:
                 rows, size = [], 0
                 for content in _Range(file, part["start"], part["end"]):
-                    rows.append(_parse(content))
+                    parsed = _parse(content)
+                    if parsed:
+                        rows.append(parsed)
                     size += len(content)
                     if size > 8 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema=schema)
@@ -168,8 +184,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archive(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Records of all gzipped WARC files in a folder, in ranges of ``split_bytes``.
 
-    ``payload`` is what follows the HTTP header; revisits have none, but keep the digest and size
-    of the payload they refer to. Damaged members are passed over. The folder must be in a file
+    ``payload`` is what follows the HTTP header, or the whole block of records that hold no HTTP
+    message; revisits have none, but keep the digest and size of the payload they refer to.
+    Damaged members, and records without type, id or length, are passed over. The folder must be in a file
     system that pyarrow opens by its address (local or shared files, S3, GCS, HDFS).
     """
     files = spark.read.format("binaryFile").load(folder).where("length > 0").select("path", "length")

@@ -41,6 +41,21 @@ def test_false_starts_and_damage_are_passed_over(spark, tmp_path):
     assert sorted(bytes(r.payload) for r in got) == [b"a", b"b"]
 
 
+def test_records_without_http(spark, tmp_path):
+    def member(kind, block, *fields, length=None):
+        head = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <urn:x:" + kind + b">", *fields, b"Content-Length: %d" % len(block)]
+        return gzip.compress(b"\r\n".join(head[:-1] if length == 0 else head) + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    (tmp_path / "mixed").mkdir()
+    (tmp_path / "mixed" / "x.warc.gz").write_bytes(
+        member(b"warcinfo", b"software: made up\r\n", b"Content-Type: application/warc-fields")
+        + member(b"conversion", b"one\r\n\r\ntwo", b"Content-Type: text/plain", b"WARC-Target-URI: http://a.example/\xff")
+        + member(b"metadata", b"no length", length=0)
+        + member(b"request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", b"Content-Type: application/http; msgtype=request"))
+    got = {r.record_type: bytes(r.payload) for r in read_archive(spark, str(tmp_path / "mixed"), 100).collect()}
+    assert got == {"warcinfo": b"software: made up\r\n", "conversion": b"one\r\n\r\ntwo", "request": b""}
+
+
 def test_no_pages(spark, tmp_path):
     write_archive(spark.createDataFrame([], SCHEMA), str(tmp_path / "out"))
     assert read_archive(spark, str(tmp_path / "out")).count() == 0
