@@ -42,6 +42,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def quoted(name: str) -> Column:
+    """A column by its exact name, dots included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def row_key(text: str = "text", doc_id: str = "doc_id") -> Column:
     """Tells rows apart that repeat an id with another text."""
     return F.xxhash64(F.col(doc_id), F.col(text))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import extended, row_key, spread
+from quayside.llm.frames import extended, quoted, row_key, spread
 from quayside.llm.words import chunks, find_words, mix, rolling, runs_inside, string_bytes, words_of
 
 WINDOW_WORDS = 50
@@ -96,15 +96,17 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     windows) and ``source_id``, the smallest id that holds them. Rows without an id neither
     serve as a source nor have one.
     """
-    texts = documents.select("*", row_key().alias("row_key"))
+    texts = documents.select("doc_id", "text", row_key().alias("row_key"))
     paths = texts.select("doc_id", "row_key", "text").where("doc_id is not null").mapInArrow(
         lambda batches: _paths(batches, width),
         "doc_id bigint, row_key bigint, start int, windows int, anchor bigint, path bigint")
     shared = paths.groupBy("anchor").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
         (F.min("path") != F.max("path")).alias("branches")).where("source_id < last_id")
-    found = paths.join(spread(shared.drop("last_id")), "anchor")
-    straight = found.where("not branches and source_id < doc_id").select(
+    shared = spread(shared.drop("last_id").withColumnRenamed("anchor", "shared_anchor"))
+    # Of a straight path, only the copies go on; the document that it comes from keeps it.
+    found = paths.join(shared, F.expr("anchor = shared_anchor and (branches or source_id < doc_id)"))
+    straight = found.where("not branches").select(
         "doc_id", "row_key", "start", "windows", "source_id")
 
     branching = found.where("branches").groupBy("doc_id", "row_key").agg(
@@ -115,7 +117,8 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
         lambda batches: _windows(batches, width), "doc_id bigint, row_key bigint, start int, window bigint")
     sources = windows.groupBy("window").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
-    single = windows.join(spread(sources.drop("last_id")), "window").where("source_id < doc_id").select(
+    sources = spread(sources.drop("last_id").withColumnRenamed("window", "shared_window"))
+    single = windows.join(sources, F.expr("window = shared_window and source_id < doc_id")).select(
         "doc_id", "row_key", "start", F.lit(1).alias("windows"), "source_id")
     return straight.unionByName(single)
 
@@ -163,7 +166,10 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     documents = documents.drop("n_words", "n_removed")
     spans = repeated_spans(documents, width).groupBy("doc_id", "row_key").agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
-    keyed = documents.select("*", row_key().alias("row_key"))
-    joined = keyed.join(spans, ["doc_id", "row_key"], "left").select(*documents.columns, "spans")
-    return joined.mapInArrow(lambda batches: _cut(batches, width),
-                             extended(documents, "n_words bigint, n_removed bigint"))
+    # Other columns travel as one, so that their names can't clash with those of this join.
+    others = [name for name in documents.columns if name not in ("doc_id", "text")]
+    packed = documents.select("doc_id", "text", *([F.struct(*map(quoted, others)).alias("others")] if others else []))
+    keyed = packed.select("*", row_key().alias("row_key"))
+    joined = keyed.join(spans, ["doc_id", "row_key"], "left").select(*packed.columns, "spans")
+    cut = joined.mapInArrow(lambda batches: _cut(batches, width), extended(packed, "n_words bigint, n_removed bigint"))
+    return cut.select(*[F.col("others")[name].alias(name) if name in others else name for name in documents.columns], "n_words", "n_removed")

@@ -67,3 +67,11 @@ def test_empty_table_and_clashing_columns(spark):
     got = remove_repeats(empty)
     assert got.columns == ["doc_id", "text", "lang", "windows", "n_words", "n_removed"]
     assert got.count() == 0
+
+
+def test_columns_named_like_those_of_the_join(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    names = "doc_id bigint, row_key string, text string, spans int, anchor int, source_id int, others int, `a.b` int"
+    rows = [(i, "k", text, 1, 2, 3, 4, None) for i in (1, 2)]
+    got = remove_repeats(spark.createDataFrame(rows, names)).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(*rows[0], 60, 0), (2, "k", "", 1, 2, 3, 4, None, 60, 60)]
