@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import air
+from quayside.operators import air, sensors
 from quayside.session import run_folder
 from quayside.sources.tables import read_table
 
@@ -26,6 +26,11 @@ def hourly_air_quality(spark: SparkSession, folder: str) -> DataFrame:
     return air.hourly_air_quality(_readings(spark, folder), _thresholds(spark, folder))
 
 
+def sensor_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Signs of faulty sensors, for each sensor and pollutant."""
+    return sensors.sensor_audit(read_table(spark, folder, "sensor_lines"))
+
+
 def merge_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """All feeds as one reading stream; the feed is the file's last path part."""
     lines = read_table(spark, folder, "sensor_lines")

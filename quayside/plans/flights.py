@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators import connections
 from quayside.operators import flights as fl
 from quayside.session import run_folder
 from quayside.sources.tables import read_table
@@ -41,6 +42,11 @@ def route_punctuality(spark: SparkSession, folder: str) -> DataFrame:
     return fl.route_punctuality(read_table(spark, folder, "flight_lines").select("line"))
 
 
+def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections that each carrier's timetable offers at an airport, and those that fail."""
+    return connections.missed_connections(connections.timetable(read_table(spark, folder, "flight_lines").select("line")))
+
+
 def report_from_flights(spark: SparkSession, flights: DataFrame) -> DataFrame:
     """The per-kind report; carrier figures are rolled up from the day-carrier totals."""
     day_totals = fl.delay_totals(flights, DAY_CARRIER)

@@ -1,4 +1,4 @@
-"""What vessels did: tracks, visits to zones and encounters, each written as a table."""
+"""What vessels did: tracks, voyages, visits to zones, encounters and the traffic they add up to."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.tables import saved
-from quayside.operators import encounters, nmea, tracks
+from quayside.operators import density, encounters, nmea, tracks, voyages
 from quayside.operators import vessels as vs
 from quayside.plans.nmea import decode_ais_archive
 from quayside.plans.vessels import parsed_feed
@@ -37,3 +37,15 @@ def vessel_encounters(spark: SparkSession, folder: str, radius_km: float = encou
                       max_minutes: float = encounters.MAX_MINUTES) -> DataFrame:
     """Pairs of vessels that came near each other."""
     return encounters.vessel_encounters(feed_positions(spark, folder), radius_km, max_minutes)
+
+
+def traffic_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Vessels and vessel hours of each map cell, at three zoom levels."""
+    return density.traffic_density(feed_positions(spark, folder))
+
+
+def voyage_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vessel's voyages by declared destination, with the distance sailed."""
+    parsed = parsed_feed(spark, folder)
+    begun = saved(voyages.voyages(voyages.declared_destinations(parsed)), "voyages")
+    return saved(voyages.voyage_log(begun, tracks.usable_positions(vs.positions(parsed))), "voyage_log")
