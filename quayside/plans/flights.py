@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators import connections
+from quayside.operators import connections, forecast
 from quayside.operators import flights as fl
 from quayside.session import run_folder
 from quayside.sources.tables import read_table
@@ -47,6 +47,12 @@ def missed_connections(spark: SparkSession, folder: str) -> DataFrame:
     return connections.missed_connections(connections.timetable(read_table(spark, folder, "flight_lines").select("line")))
 
 
+def arrival_forecast(spark: SparkSession, folder: str, cutoff: str = "2026-03-25") -> DataFrame:
+    """Chance of a late arrival for each flight from ``cutoff`` on."""
+    lines = read_table(spark, folder, "flight_lines").select("line_id", "line")
+    return forecast.arrival_forecast(forecast.departed_flights(lines), cutoff)
+
+
 def report_from_flights(spark: SparkSession, flights: DataFrame) -> DataFrame:
     """The per-kind report; carrier figures are rolled up from the day-carrier totals."""
     day_totals = fl.delay_totals(flights, DAY_CARRIER)

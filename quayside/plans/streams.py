@@ -14,7 +14,7 @@ from quayside.operators import air as air_ops
 from quayside.plans.zones import zone_tables
 from quayside.session import run_folder
 from quayside.sources.tables import read_table, stream_table
-from quayside.streaming import air, flights, text, vessels
+from quayside.streaming import air, contact, flights, text, trends, vessels
 
 
 def _feed(spark, folder):
@@ -69,6 +69,14 @@ def fleet_register(spark: SparkSession, folder: str) -> DataFrame:
     return vessels.fleet_register_job(spark, _feed(spark, folder), run_folder(spark, "fleet_register"))
 
 
+def lost_contact_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return contact.lost_contact_job(spark, _feed(spark, folder), run_folder(spark, "lost_contact"))
+
+
+def trending_words(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.trending_words_job(spark, _sentences(spark, folder), run_folder(spark, "trending_words"))
+
+
 def zone_proximity_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return vessels.zone_proximity_monitor_job(spark, _feed(spark, folder), zone_tables(spark, folder),
                                               run_folder(spark, "zone_proximity_monitor"))
