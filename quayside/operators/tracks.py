@@ -30,9 +30,9 @@ def valid_mmsi(mmsi: Column) -> Column:
     return F.when(number.between(*vs.MMSI_RANGE) & (number == F.floor(number)), number.cast("bigint"))
 
 
-def usable_positions(reports: DataFrame) -> DataFrame:
-    """``mmsi, ts, lat, lon`` of reports with a real vessel number, time and place."""
-    return reports.select(valid_mmsi(F.col("mmsi")).alias("mmsi"), "ts", "lat", "lon").where(
+def usable_positions(reports: DataFrame, *more: str) -> DataFrame:
+    """``mmsi, ts, lat, lon`` and ``more`` of reports with a real vessel number, time and place."""
+    return reports.select(*more, valid_mmsi(F.col("mmsi")).alias("mmsi"), "ts", "lat", "lon").where(
         F.col("mmsi").isNotNull() & F.col("ts").isNotNull() & (F.abs("lat") <= 90) & (F.abs("lon") <= 180))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.tables import saved
+from quayside.operators import anchorages as places
 from quayside.operators import density, encounters, nmea, tracks, voyages
 from quayside.operators import vessels as vs
 from quayside.plans.nmea import decode_ais_archive
@@ -49,3 +50,10 @@ def voyage_log(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parsed_feed(spark, folder)
     begun = saved(voyages.voyages(voyages.declared_destinations(parsed)), "voyages")
     return saved(voyages.voyage_log(begun, tracks.usable_positions(vs.positions(parsed))), "voyage_log")
+
+
+def anchorages(spark: SparkSession, folder: str, radius_km: float = places.RADIUS_KM, min_positions: int = places.MIN_POSITIONS,
+               max_sog: float = places.MAX_SOG) -> DataFrame:
+    """Places where vessels lie still."""
+    still = vs.positions(parsed_feed(spark, folder)).where(F.col("sog").between(0, max_sog))
+    return places.anchorages(tracks.usable_positions(still, "msg_id"), radius_km, min_positions)
