@@ -94,10 +94,11 @@ def similar_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, per
     common[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
     counters = documents.sparkSession.sparkContext.broadcast(common)
 
-    signed = texts.mapInArrow(
+    # Saved with their prefixes, so that the shingles of each text are made once for all that follows.
+    signed = saved(texts.mapInArrow(
         lambda batches: _prefixes(batches, shingle_words, percent, counters.value),
-        f"doc_id bigint, row_key bigint, {KIND}, prefix array<bigint>")
-    members = saved(signed.drop("prefix"))
+        f"doc_id bigint, row_key bigint, {KIND}, prefix array<bigint>"))
+    members = signed.drop("prefix")
     kinds = distinct_sets(members)
     candidates = candidate_ties(signed.select(F.explode("prefix").alias("key"), "node"), kinds, percent)
     return named_groups(members, verified_ties(texts, kinds, candidates, shingle_words, percent))

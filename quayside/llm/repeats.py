@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.frames import extended, quoted, row_key, spread
+from quayside.llm.frames import extended, quoted, row_key, saved, spread
 from quayside.llm.words import chunks, find_words, mix, rolling, runs_inside, string_bytes, words_of
 
 WINDOW_WORDS = 50
@@ -97,9 +97,10 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     serve as a source nor have one.
     """
     texts = documents.select("doc_id", "text", row_key().alias("row_key"))
-    paths = texts.select("doc_id", "row_key", "text").where("doc_id is not null").mapInArrow(
+    # Saved, since both the aggregation and the join read them.
+    paths = saved(texts.select("doc_id", "row_key", "text").where("doc_id is not null").mapInArrow(
         lambda batches: _paths(batches, width),
-        "doc_id bigint, row_key bigint, start int, windows int, anchor bigint, path bigint")
+        "doc_id bigint, row_key bigint, start int, windows int, anchor bigint, path bigint"))
     shared = paths.groupBy("anchor").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"),
         (F.min("path") != F.max("path")).alias("branches")).where("source_id < last_id")

@@ -30,3 +30,17 @@ def tables():
 def odd_tables():
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture
+def counted(spark):
+    """Wraps a table so that an accumulator counts how often its rows are derived."""
+    def wrap(df):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(batch.num_rows)
+                yield batch
+        return df.mapInArrow(count, df.schema), seen
+    return wrap

@@ -81,3 +81,10 @@ def test_bitmaps_never_overstate_the_difference():
             cells = overlap.difference(overlap.bitmap(left), overlap.bitmap(right))
             assert cells <= len(np.setxor1d(left, right))
         assert overlap.difference(overlap.bitmap(left), overlap.bitmap(left)) == 0
+
+
+def test_shingles_are_made_once_for_all_lookups(spark, counted):
+    texts, seen = counted(spark.createDataFrame([(i, f"one two three four five six seven {i % 3}") for i in range(12)], "doc_id long, text string"))
+    assert similar_groups(texts, 3, 80).count() == 12
+    # Once to count shingles, once to make them, and at most once more to verify candidates.
+    assert seen.value <= 36
