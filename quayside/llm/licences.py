@@ -94,6 +94,18 @@ def cue_phrases() -> list[str]:
     return sorted(cues)
 
 
+def cue_pattern() -> str:
+    """Finds any of ``cue_phrases`` in lower-case text, as whole words.
+
+    Phrases with the same first letter stand together, so most words are passed over after one look.
+    """
+    by_letter: dict[str, list[str]] = {}
+    for phrase in cue_phrases():
+        by_letter.setdefault(phrase[0], []).append(re.escape(phrase[1:]).replace(r"\ ", "[^a-z0-9]+"))
+    letters = "|".join(f"{letter}(?:{'|'.join(rest)})" for letter, rest in by_letter.items())
+    return f"(?<![a-z0-9.])(?=[{''.join(by_letter)}])(?:{letters})(?![a-z0-9])"
+
+
 def train(seed: int = 11, rounds: int = 250) -> tuple[list[str], dict[str, list[float]], list[float]]:
     """Families, n-gram weights and biases; probabilities are the softmax of their sums."""
     rng = random.Random(seed)
@@ -174,7 +186,7 @@ def find_notices(documents: DataFrame) -> DataFrame:
         """A small table from a literal; its size is that of the model."""
         return session.range(1).select(F.explode(F.from_json(F.lit(json.dumps(values)), schema)).alias(*names))
 
-    cue = "|".join(re.escape(phrase).replace(r"\ ", "[^a-z0-9]+") for phrase in cue_phrases())
+    cue = cue_pattern()
     # The rows come from files, so a task that runs again numbers them alike.
     texts = documents.select("doc_id", "text").where(F.lower("text").rlike(cue)).withColumn("row", F.monotonically_increasing_id())
     blank = F.col("notice").rlike(r"(^|\n)\s*(\n|$)")
@@ -185,11 +197,14 @@ def find_notices(documents: DataFrame) -> DataFrame:
 
     templates = table([[[sorted(_grams(_words(text))) for text in NOTICES.get(family, [])] for family in families]],
                       "array<array<array<array<string>>>>", "templates")
+    known = F.array(*map(F.lit, sorted({gram for texts in NOTICES.values() for text in texts for gram in _grams(_words(text))})))
     matches = F.transform("templates", lambda family: F.coalesce(F.array_max(F.transform(
-        family, lambda x: F.size(F.array_intersect(x, F.col("grams"))) / F.size(x))), F.lit(0.0)))
+        family, lambda x: F.size(F.array_intersect(x, F.col("known"))) / F.size(x))), F.lit(0.0)))
     held = ["row", "doc_id", "line", "last_line", "notice", "matches"]
     grams = with_columns_once(with_columns_once(paragraphs, {"words": words}), {"grams": _column_grams(F.col("words"))})
-    near = with_columns_once(grams.crossJoin(F.broadcast(templates)), {"matches": matches}, [*held[:-1], "grams"]).where(
+    # Few n-grams of a paragraph occur in any notice; only these are compared with each of them.
+    some = with_columns_once(grams, {"known": F.array_intersect("grams", known)}).where(F.size("known") > 0)
+    near = with_columns_once(some.crossJoin(F.broadcast(templates)), {"matches": matches}, [*held[:-1], "grams"]).where(
         F.array_max("matches") >= LEAST_MATCH)
 
     model = table(weights, "map<string,array<double>>", "gram", "weights")

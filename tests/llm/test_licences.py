@@ -1,6 +1,8 @@
 """Licence notices among ordinary lines. All documents are made up."""
 
-from quayside.llm.licences import find_notices
+import re
+
+from quayside.llm.licences import NOTICES, _words, cue_pattern, find_notices
 
 FOUND = {
     "Licensed under CC BY-NC 4.0.": "CC-BY-NC",
@@ -43,3 +45,10 @@ def test_notices_over_several_lines(spark):
     got = find_notices(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r.doc_id, r.family, r.line, r.last_line) for r in got) == [
         (0, "GPL-2.0", 4, 5), (1, "GPL-3.0", 4, 5), (2, "Apache-2.0", 3, 5)]
+
+
+def test_only_whole_words_call_for_a_closer_look():
+    cue = re.compile(cue_pattern())
+    assert not any(cue.search(text) for text in ("we accept success", "unlicensed apaches", "bright subjects", ""))
+    assert all(cue.search(" ".join(_words(text))) for texts in NOTICES.values() for text in texts)
+    assert cue.search("the terms,\nof use")
