@@ -146,23 +146,16 @@ def _broadcast_index(index: DataFrame, size: Column, max_elements: int) -> DataF
     return F.broadcast(index) if total <= max_elements else index
 
 
-def contained_in(positions: DataFrame, bands: DataFrame, band_deg: float = BAND_DEG,
-                 zone_col: str | None = None) -> DataFrame:
+def contained_in(positions: DataFrame, bands: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
     """Pairs of position and zone whose polygon contains the position.
 
-    ``positions`` needs ``lat`` and ``lon``; with ``zone_col`` only that zone is tested for
-    each row (a pair check), otherwise every zone is. Adds ``zone_id`` when testing all.
+    ``positions`` needs ``lat`` and ``lon``. Adds ``zone_id``.
     """
     idx = _broadcast_index(bands, F.size("edges"), INDEX_BROADCAST_MAX_ELEMENTS)
     pts = positions.withColumn("_band", F.floor(F.col("lat") / band_deg))
-    if zone_col:
-        idx = idx.withColumnRenamed("zone_id", "_zone")
-    cond = [pts["_band"] == idx["band"], pts["lon"] >= idx["lon_min"], pts["lon"] <= idx["lon_max"]]
-    if zone_col:
-        cond.append(pts[zone_col] == idx["_zone"])
-    joined = pts.join(idx, cond)
+    joined = pts.join(idx, [pts["_band"] == idx["band"], pts["lon"] >= idx["lon_min"], pts["lon"] <= idx["lon_max"]])
     out = joined.filter(inside_ring(F.col("lat"), F.col("lon"), F.col("edges")))
-    return out.drop("_band", "band", "lon_min", "lon_max", "edges", "_zone")
+    return out.drop("_band", "band", "lon_min", "lon_max", "edges")
 
 
 def outside_zones(positions: DataFrame, bands: DataFrame, key: str = "msg_id") -> DataFrame:
@@ -171,12 +164,15 @@ def outside_zones(positions: DataFrame, bands: DataFrame, key: str = "msg_id") -
     return positions.join(inside, key, "left_anti")
 
 
-def not_inside_pair(candidates: DataFrame, bands: DataFrame, band_deg: float = BAND_DEG,
-                    key: str = "msg_id") -> DataFrame:
-    """Drop (position, zone) rows whose position lies inside that zone."""
-    inside = contained_in(candidates.select(key, "zone_id", "lat", "lon"), bands, band_deg,
-                          zone_col="zone_id").select(key, "zone_id")
-    return candidates.join(inside, [key, "zone_id"], "left_anti")
+def not_inside_pair(candidates: DataFrame, bands: DataFrame, band_deg: float = BAND_DEG) -> DataFrame:
+    """Drop (position, zone) rows whose position lies inside that zone.
+
+    Each row meets the one index row of its zone and band, so ``candidates`` are derived once.
+    """
+    idx = _broadcast_index(bands, F.size("edges"), INDEX_BROADCAST_MAX_ELEMENTS).select(
+        F.col("zone_id").alias("_zone"), F.col("band").alias("_band"), "edges")
+    joined = candidates.join(idx, (F.col("zone_id") == F.col("_zone")) & (F.floor(F.col("lat") / band_deg) == F.col("_band")), "left")
+    return joined.filter(F.col("edges").isNull() | ~inside_ring(F.col("lat"), F.col("lon"), F.col("edges"))).select(candidates.columns)
 
 
 # ---------------------------------------------------------------------------------------
@@ -367,27 +363,24 @@ def first_vertex_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km:
     return F.aggregate(chunks, _no_match(), step)
 
 
-def nearest_vertex_in_chunks(lat: Column, lon: Column, chunks: Column, radius_km: float) -> Column:
-    """``nearest_vertex_within`` over chunked vertices, skipping chunks that cannot beat the
-    best distance so far (or the radius)."""
-    def step(acc, ch):
-        bound = F.coalesce(acc["distance_km"], F.lit(radius_km))
-        reach = haversine_km(lat, lon, ch["c_lat"], ch["c_lon"]) - ch["r_km"] <= bound
-        inner = nearest_vertex_within(lat, lon, ch["vertices"], radius_km)
-        better = inner["vertex_idx"].isNotNull() & (
-            acc["vertex_idx"].isNull() | (inner["distance_km"] < acc["distance_km"]))
-        return F.when(reach, F.when(better, inner).otherwise(acc)).otherwise(acc)
-    return F.aggregate(chunks, _no_match(), step)
+def nearest_centre_km(lat: Column, lon: Column, chunks: Column) -> Column:
+    """Distance to the nearest centre of a chunk. Centres are vertices, so the nearest vertex is no farther."""
+    return F.array_min(F.transform(chunks, lambda ch: haversine_km(lat, lon, ch["c_lat"], ch["c_lon"])))
 
 
-def nearest_vertex_within(lat: Column, lon: Column, vertices: Column, radius_km: float) -> Column:
-    """Nearest vertex under ``radius_km``; the lowest ``vertex_idx`` wins ties."""
-    def step(acc, v):
-        d = haversine_km(lat, lon, v["lat"], v["lon"])
-        better = (d < F.lit(radius_km)) & (acc["distance_km"].isNull() | (d < acc["distance_km"]))
-        return F.when(better, F.struct(v["vertex_idx"].alias("vertex_idx"), d.alias("distance_km"))
-                      ).otherwise(acc)
-    return F.aggregate(vertices, _no_match(), step)
+def nearest_vertex_in_chunks(lat: Column, lon: Column, chunks: Column, most_km: Column) -> Column:
+    """Nearest vertex at most ``most_km`` away; the lowest ``vertex_idx`` wins ties.
+
+    Chunks whose circle is farther away are passed over without computing vertex distances.
+    """
+    near = F.filter(chunks, lambda ch: haversine_km(lat, lon, ch["c_lat"], ch["c_lon"]) - ch["r_km"] <= most_km + 1e-6)
+    return F.array_min(F.transform(near, lambda ch: nearest_vertex(lat, lon, ch["vertices"])))
+
+
+def nearest_vertex(lat: Column, lon: Column, vertices: Column) -> Column:
+    """``distance_km`` and ``vertex_idx`` of the nearest vertex; the lowest index wins ties."""
+    return F.array_min(F.transform(vertices, lambda v: F.struct(
+        haversine_km(lat, lon, v["lat"], v["lon"]).alias("distance_km"), v["vertex_idx"].alias("vertex_idx"))))
 
 
 def first_segment_match(lat: Column, lon: Column, segments: Column, radius_km: float,
@@ -425,7 +418,7 @@ def slow_positions(positions_df: DataFrame, max_sog: float = MAX_SOG) -> DataFra
 
 def zone_proximity_first_vertex(positions_df: DataFrame, vertex_index: DataFrame, bands: DataFrame,
                                 radius_km: float = RADIUS_KM, cell_deg: float = CELL_DEG,
-                                band_deg: float = BAND_DEG, key: str = "msg_id") -> DataFrame:
+                                band_deg: float = BAND_DEG) -> DataFrame:
     """Per position and zone: the first vertex in boundary order under ``radius_km``.
 
     Only positions outside the zone alert. Adds ``zone_id, vertex_idx, distance_km``.
@@ -433,23 +426,24 @@ def zone_proximity_first_vertex(positions_df: DataFrame, vertex_index: DataFrame
     joined = _join_cells(positions_df, vertex_index.drop("vertices"), "chunks", cell_deg, radius_km)
     m = first_vertex_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km)
     hits = _matches(joined, m, "chunks")
-    return not_inside_pair(hits, bands, band_deg, key)
+    return not_inside_pair(hits, bands, band_deg)
 
 
 def nearest_zone_vertex(positions_df: DataFrame, vertex_index: DataFrame, bands: DataFrame,
                         radius_km: float = RADIUS_KM, cell_deg: float = CELL_DEG,
-                        band_deg: float = BAND_DEG, key: str = "msg_id") -> DataFrame:
+                        band_deg: float = BAND_DEG) -> DataFrame:
     """Per position and zone: the nearest vertex under ``radius_km`` (outside the zone only)."""
     joined = _join_cells(positions_df, vertex_index.drop("vertices"), "chunks", cell_deg, radius_km)
-    m = nearest_vertex_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km)
-    hits = _matches(joined, m, "chunks")
-    return not_inside_pair(hits, bands, band_deg, key)
+    nearest_km = nearest_centre_km(F.col("lat"), F.col("lon"), F.col("chunks"))
+    joined = with_columns_once(joined, {"_most_km": F.least(nearest_km, F.lit(radius_km))})
+    m = nearest_vertex_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), F.col("_most_km"))
+    hits = _matches(joined, m, "chunks").drop("_most_km").filter(F.col("distance_km") < F.lit(radius_km))
+    return not_inside_pair(hits, bands, band_deg)
 
 
 def zone_proximity_segmented(positions_df: DataFrame, segment_index: DataFrame, bands: DataFrame,
                              radius_km: float = RADIUS_KM, slack_km: float = SLACK_KM,
-                             cell_deg: float = CELL_DEG, band_deg: float = BAND_DEG,
-                             key: str = "msg_id") -> DataFrame:
+                             cell_deg: float = CELL_DEG, band_deg: float = BAND_DEG) -> DataFrame:
     """Filter-and-refine proximity: representatives first, single vertices only in the band
     from ``radius_km`` to ``radius_km + slack_km``. Outside positions only.
 
@@ -460,7 +454,7 @@ def zone_proximity_segmented(positions_df: DataFrame, segment_index: DataFrame,
                          radius_km + slack_km)
     m = first_segment_in_chunks(F.col("lat"), F.col("lon"), F.col("chunks"), radius_km, slack_km)
     hits = _matches(joined, m, "chunks", ("segment_idx", "refined", "rep_km", "vertex_idx", "distance_km"))
-    return not_inside_pair(hits, bands, band_deg, key)
+    return not_inside_pair(hits, bands, band_deg)
 
 
 def proximity_message(mmsi: Column, zone_id: Column, time_text: Column, sog_text: Column,

@@ -145,3 +145,14 @@ def test_proximity_plans_have_no_nested_loop_join(spark, tables):
 def test_odd_zone_lines(spark, odd_tables):
     z = plans.zone_tables(spark, odd_tables)
     assert z.vertices.filter(F.col("lat").isNull() | F.col("lon").isNull()).count() == 0
+
+
+def test_nearest_vertex_equals_a_plain_search_and_derives_positions_once(spark, counted):
+    ring = [(round(math.sin(i * math.tau / 300), 6), round(math.cos(i * math.tau / 300), 6)) for i in range(300)]
+    z = plans.ZoneTables(boundary(spark, "ring", [*ring, ring[0]]))
+    places = [(1.2, 0.0), (0.0, 1.9), (-1.5, -0.7), (0.9, 0.9), (0.0, 0.0), (5.0, 5.0), (0.0, -1.3)]
+    pos, seen = counted(positions(spark, [(i, "a", *place, 1.0) for i, place in enumerate(places)]))
+    got = {r.msg_id: (r.vertex_idx, round(r.distance_km, 6)) for r in zn.nearest_zone_vertex(pos, z.vertex_index(), z.bands).collect()}
+    best = {i: min((haversine(*place, *v), n) for n, v in enumerate(ring)) for i, place in enumerate(places) if math.hypot(*place) > 1}
+    assert got == {i: (n, round(d, 6)) for i, (d, n) in best.items() if d < 100} and len(got) > 3
+    assert seen.value == len(places)
