@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.joins import shuffled
 from quayside.functions.tables import saved
 
 
@@ -18,9 +19,9 @@ def connected(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))).distinct(), "edges")
     parts, before = around.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("part")), None
     while True:
-        parts = saved(around.join(parts, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("part").alias("part")), "parts")
+        parts = saved(around.join(shuffled(parts), F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("part").alias("part")), "parts")
         labels = parts.select(F.col("node").alias("part"), F.col("part").alias("smaller"))
-        parts = saved(parts.join(labels, "part").select("node", F.col("smaller").alias("part")), "parts")
+        parts = saved(parts.join(shuffled(labels), "part").select("node", F.col("smaller").alias("part")), "parts")
         total = parts.agg(F.sum(F.col("part").cast("decimal(38,0)"))).first()[0]
         if total == before:
             return parts

@@ -1,4 +1,4 @@
-"""Join helpers: broadcast a side only when its measured size allows it."""
+"""Join helpers: broadcast a side only when its measured size allows it, or never."""
 
 from __future__ import annotations
 
@@ -21,3 +21,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """``df`` as the side of a join that grows with the other side.
+
+    Left to itself, Spark judges a saved table by its compressed size and sends it through the driver
+    to all tasks.
+    """
+    return df.hint("merge")

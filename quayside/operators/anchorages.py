@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.geo import haversine_km, lat_reach_deg, lon_reach_deg
 from quayside.functions.graph import connected
+from quayside.functions.joins import shuffled
 from quayside.functions.once import with_columns_once
 from quayside.functions.tables import saved
 
@@ -71,11 +72,12 @@ def _km(a: str, b: str) -> Column:
 def dense_positions(placed: DataFrame, cells: Cells, radius_km: float, min_positions: int) -> DataFrame:
     """Positions with at least ``min_positions`` within ``radius_km``, themselves included."""
     full = placed.groupBy("cell").agg(F.count("*").alias("held")).where(F.col("held") >= min_positions).select("cell")
+    full = shuffled(full)
     few = placed.join(full, "cell", "left_anti")
     near = cells.in_reach(few.select("msg_id", "lat", "lon"), radius_km).alias("a").join(
-        placed.alias("b"), (F.col("a.to_cell") == F.col("b.cell")) & (_km("a", "b") <= radius_km))
+        shuffled(placed).alias("b"), (F.col("a.to_cell") == F.col("b.cell")) & (_km("a", "b") <= radius_km))
     enough = near.groupBy("a.msg_id").agg(F.count("*").alias("near")).where(F.col("near") >= min_positions).select("msg_id")
-    return placed.join(full, "cell", "left_semi").unionByName(few.join(enough, "msg_id", "left_semi").select(placed.columns))
+    return placed.join(full, "cell", "left_semi").unionByName(few.join(shuffled(enough), "msg_id", "left_semi").select(placed.columns))
 
 
 def linked_cells(dense: DataFrame, cells: Cells, radius_km: float) -> DataFrame:
@@ -83,17 +85,17 @@ def linked_cells(dense: DataFrame, cells: Cells, radius_km: float) -> DataFrame:
     some = saved(dense.groupBy("cell", "part").agg(F.min(F.struct("lat", "lon")).alias("at")).select("cell", "part", "at.*"), "parts_of_cells")
     # Any two positions are at most this much nearer to each other than those that stand for their parts.
     reach = radius_km * (1 + 2 / PARTS)
-    pairs = cells.in_reach(some, reach).alias("a").join(some.alias("b"), (F.col("a.to_cell") == F.col("b.cell")) & (
+    pairs = cells.in_reach(some, reach).alias("a").join(shuffled(some).alias("b"), (F.col("a.to_cell") == F.col("b.cell")) & (
         F.col("a.cell") < F.col("b.cell")) & (_km("a", "b") <= reach))
     nearest = saved(pairs.groupBy(F.col("a.cell").alias("a"), F.col("b.cell").alias("b")).agg(F.min(_km("a", "b")).alias("km")), "near_cells")
 
     unsure = nearest.where(F.col("km") > radius_km).select(F.col("a").alias("cell_a"), F.col("b").alias("cell_b"))
-    parts = unsure.join(some.alias("a"), F.col("cell_a") == F.col("a.cell")).join(
-        some.alias("b"), (F.col("cell_b") == F.col("b.cell")) & (_km("a", "b") <= reach)).select(
+    parts = unsure.join(shuffled(some).alias("a"), F.col("cell_a") == F.col("a.cell")).join(
+        shuffled(some).alias("b"), (F.col("cell_b") == F.col("b.cell")) & (_km("a", "b") <= reach)).select(
         "cell_a", "cell_b", F.col("a.part").alias("part_a"), F.col("b.part").alias("part_b"))
     places = dense.select("cell", "part", "lat", "lon").distinct()
-    touching = parts.join(places.alias("a"), (F.col("cell_a") == F.col("a.cell")) & (F.col("part_a") == F.col("a.part"))).join(
-        places.alias("b"), (F.col("cell_b") == F.col("b.cell")) & (F.col("part_b") == F.col("b.part")) & (_km("a", "b") <= radius_km))
+    touching = parts.join(shuffled(places).alias("a"), (F.col("cell_a") == F.col("a.cell")) & (F.col("part_a") == F.col("a.part"))).join(
+        shuffled(places).alias("b"), (F.col("cell_b") == F.col("b.cell")) & (F.col("part_b") == F.col("b.part")) & (_km("a", "b") <= radius_km))
     return nearest.where(F.col("km") <= radius_km).select("a", "b").unionByName(
         touching.select(F.col("cell_a").alias("a"), F.col("cell_b").alias("b")).distinct())
 
@@ -109,7 +111,7 @@ def anchorages(positions: DataFrame, radius_km: float = RADIUS_KM, min_positions
     placed = saved(cells.home(positions.groupBy("mmsi", "ts", "lat", "lon").agg(F.min("msg_id").alias("msg_id"))), "still")
     dense = saved(dense_positions(placed, cells, radius_km, min_positions), "dense")
     parts = connected(dense.select(F.col("cell").alias("node")).distinct(), linked_cells(dense, cells, radius_km))
-    vessels = dense.join(parts.select(F.col("node").alias("cell"), F.col("part").alias("anchorage")), "cell").groupBy("anchorage", "mmsi").agg(
+    vessels = dense.join(shuffled(parts.select(F.col("node").alias("cell"), F.col("part").alias("anchorage"))), "cell").groupBy("anchorage", "mmsi").agg(
         F.min(F.struct("msg_id", "lat", "lon")).alias("first"), F.count("*").alias("n"))
     return vessels.groupBy("anchorage").agg(
         F.min("first").alias("first"), F.sum("n").alias("n_positions"), F.count("*").alias("n_vessels")).select(

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from quayside.functions.graph import connected
-from quayside.operators.anchorages import anchorages
+from quayside.operators.anchorages import Cells, anchorages, dense_positions
 from tests.test_tracks import START, km, rounded
 
 
@@ -53,3 +53,12 @@ def test_connected_parts(spark):
     parts = connected(spark.range(1, 62).toDF("node"), spark.createDataFrame(chain, "a long, b long"))
     assert {r.node: r.part for r in parts.collect()} == {
         i: 1 if i <= 40 else 50 if i in (50, 55, 60) else i for i in range(1, 62)}
+
+
+def test_no_join_sends_positions_to_all_tasks(spark, capsys):
+    cells = Cells(5)
+    placed = cells.home(spark.createDataFrame([(i, 0.0, 0.001 * i) for i in range(9)], "msg_id long, lat double, lon double"))
+    dense = dense_positions(placed, cells, 5, 5)
+    assert dense.count() == 9
+    dense.explain()
+    assert "Broadcast" not in capsys.readouterr().out
