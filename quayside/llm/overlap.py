@@ -29,6 +29,8 @@ from quayside.llm.words import chunks, mix, rolling, words_of
 #: Sets that share a key and are compared by a join; larger groups are compared in blocks.
 LISTED = 48
 BLOCK_TOKENS, BLOCK_SETS = 1 << 20, 1 << 10
+#: Bits that tell which rows are looked up again, 64 to a broadcast row.
+ROW_BITS = 1 << 24
 #: Columns that describe a set: a row it stands in, its size, its bitmap, how many of its keys a
 #: partner must share, the number of its keys, and their bitmap.
 KIND = "node bigint, n_shingles bigint, bitmap binary, matches int, n_keys int, key_bitmap binary"
@@ -189,11 +191,16 @@ def candidate_ties(entries: DataFrame, kinds: DataFrame, percent: int) -> DataFr
     lists = short.unionByName(long.where(F.col("members") <= LISTED).select(*short.columns))
     pairs = lists.alias("x").join(lists.alias("y"), ["key", "size_class"]).where("x.node > y.node and (x.home or y.home)").groupBy(
         F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"))
-    x, y = (kinds.select(F.col("node").alias(side), F.struct("n_shingles", "matches", "bitmap").alias(f"{side}_set")) for side in "ab")
-    most = (100 - percent) * (F.col("a_set.n_shingles") + F.col("b_set.n_shingles")) / (100 + percent)
-    pairs = pairs.join(x, "a").join(y, "b").where(F.col("n") >= F.least("a_set.matches", "b_set.matches")).where(
-        F.abs(F.col("a_set.n_shingles") - F.col("b_set.n_shingles")) <= most).where(
-        _differing("a_set.bitmap", "b_set.bitmap") <= most)
+    # Bitmaps are large, so only pairs that pass all other tests take them along.
+    for side in "ab":
+        pairs = pairs.join(kinds.select(
+            F.col("node").alias(side), F.col("n_shingles").alias(f"{side}_size"), F.col("matches").alias(f"{side}_matches")), side)
+    most = (100 - percent) * (F.col("a_size") + F.col("b_size")) / (100 + percent)
+    pairs = pairs.where(F.col("n") >= F.least("a_matches", "b_matches")).where(F.abs(F.col("a_size") - F.col("b_size")) <= most).select(
+        "a", "b", most.alias("most"))
+    for side in "ab":
+        pairs = pairs.join(kinds.select(F.col("node").alias(side), F.col("bitmap").alias(f"{side}_bitmap")), side)
+    pairs = pairs.where(_differing("a_bitmap", "b_bitmap") <= F.col("most"))
 
     crowded = long.where(F.col("members") > LISTED).select("node", "places").join(kinds.drop("row"), "node")
     ties = crowded.select("*", F.explode("places").alias("place")).drop("places").groupBy("place").applyInArrow(
@@ -209,6 +216,19 @@ def _full_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                                              names=["node", "places", "tokens"])
 
 
+def possible_rows(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``texts`` whose ``row_key`` is among ``keys``, and few others.
+
+    Each key sets one of ``ROW_BITS`` bits. These are small enough for every task at any size, so
+    texts that nothing asks for are left out before a shuffle.
+    """
+    cell = F.pmod("row_key", F.lit(ROW_BITS))
+    words = keys.select(cell.alias("cell")).groupBy(F.expr("cell div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(cell % 64)))").alias("bits"))
+    held = (F.floor(cell / 64) == F.col("word")) & (F.getbit("bits", (cell % 64).cast("int")) == 1)
+    return texts.join(F.broadcast(words), held).select(texts.columns)
+
+
 def verified_ties(texts: DataFrame, kinds: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` that tie together all sets that do link, from those that may.
 
@@ -219,6 +239,7 @@ def verified_ties(texts: DataFrame, kinds: DataFrame, candidates: DataFrame, siz
     placed = _in_blocks(_in_classes(chosen, percent), "component")
     placed = placed.groupBy("row", "node").agg(F.flatten(F.collect_list("places")).alias("places"))
     same_row = (texts.row_key == placed.row.row_key) & texts.doc_id.eqNullSafe(placed.row.doc_id)
+    texts = possible_rows(texts, chosen.select("row.row_key"))
     # Texts are shuffled once at any size, instead of sending ids to all tasks while they are few.
     sets = texts.join(placed.hint("merge"), same_row).select("node", "places", "text")
     sets = sets.mapInArrow(lambda batches: _full_sets(batches, size), sets.drop("text").withColumn("tokens", F.lit(b"")).schema)

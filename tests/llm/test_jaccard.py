@@ -88,3 +88,11 @@ def test_shingles_are_made_once_for_all_lookups(spark, counted):
     assert similar_groups(texts, 3, 80).count() == 12
     # Once to count shingles, once to make them, and at most once more to verify candidates.
     assert seen.value <= 36
+
+
+def test_texts_that_no_candidate_has_are_left_out_before_the_shuffle(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id as doc_id", "xxhash64(id) as row_key", "'a b c' as text")
+    wanted = texts.where("doc_id % 100 = 0")
+    left = {r.doc_id for r in overlap.possible_rows(texts, wanted.select("row_key")).collect()}
+    assert left >= set(range(-5000, 5000, 100))
+    assert len(left) < 110
