@@ -5,14 +5,14 @@ graph over the corpus: each leads from its first ``width - 1`` words to its last
 every edge would take more room than the texts, so the graph is compacted:
 
 1. Each window elects one of its ``ANCHOR_WORDS``-word runs as anchor, the one with the least
-   hash. Neighbouring windows mostly elect the same one, so a text falls into paths of up to
-   ``width - ANCHOR_WORDS + 1`` windows, and equal windows always lie on paths with equal
-   anchors.
+   hash. Neighbouring windows mostly elect equal ones, so a text falls into paths of windows
+   with equal anchors, and equal windows always lie on paths with equal anchors. A phrase
+   said over and over makes one path, however often it comes.
 2. One aggregation by anchor finds the anchors that several documents hold. If all of them
    continue the anchor by the same words on both sides, the path doesn't branch: all of its
    windows have the same documents, and the least id is their source.
 3. Where a path branches (passages begin and end there), its coordinates lead back to the
-   texts, and single windows are compared instead.
+   texts, and single windows are compared instead, equal ones of a text once.
 
 Aggregations combine rows before they are shuffled and joins are split on frequent keys, so a
 passage that a third of all documents share doesn't meet in one task.
@@ -55,24 +55,23 @@ def _paths(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
                 continue
             hashes = words.hashes()
             anchors = rolling(hashes, ANCHOR_WORDS)
-            elected = _least_positions(anchors, width - ANCHOR_WORDS + 1)[at]
+            elected = anchors[_least_positions(anchors, width - ANCHOR_WORDS + 1)[at]]
             text = words.text_of_word()[at]
             begins = np.flatnonzero(np.r_[True, (elected[1:] != elected[:-1]) | (text[1:] != text[:-1])])
             count = np.diff(np.r_[begins, len(at)])
-            # The first and last window fix all words of a path.
-            windows = rolling(hashes, width)
-            start = at[begins]
-            path = mix(windows[start] * np.uint64(3) + windows[start + count - 1] + count.astype(np.uint64))
-            text = text[begins]
+            # A path can be longer than its first and last window, so all of its windows count.
+            place = np.arange(len(at)) - np.repeat(begins, count)
+            path = np.add.reduceat(mix(rolling(hashes, width)[at] + mix(place.astype(np.uint64))), begins)
+            start, text = at[begins], text[begins]
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").take(pa.array(text)), part.column("row_key").take(pa.array(text)),
                 pa.array((start - words.first[text]).astype(np.int32)), pa.array(count.astype(np.int32)),
-                pa.array(anchors[elected[begins]].view(np.int64)), pa.array(path.view(np.int64)),
+                pa.array(elected[begins].view(np.int64)), pa.array(path.view(np.int64)),
             ], names=["doc_id", "row_key", "start", "windows", "anchor", "path"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Hashes of the windows on the listed paths of each text."""
+    """Hashes of the windows on the listed paths of each text, equal ones once with all their places."""
     for batch in batches:
         for part in chunks(batch.filter(batch.column("spans").is_valid()), "text"):
             words = words_of(part, "text")
@@ -83,18 +82,27 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
             inside = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
             start = np.repeat(start, count) + inside
             text = np.repeat(text, count)
+            window = hashes[words.first[text] + start]
+            order = np.lexsort((window, text))
+            start, text, window = start[order], text[order], window[order]
+            begins = np.flatnonzero(np.r_[True, (window[1:] != window[:-1]) | (text[1:] != text[:-1])])
+            places = pa.StructArray.from_arrays(
+                [pa.array(start.astype(np.int32)), pa.array(np.ones(len(start), dtype=np.int32))], ["start", "windows"])
+            text = text[begins]
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").take(pa.array(text)), part.column("row_key").take(pa.array(text)),
-                pa.array(start.astype(np.int32)), pa.array(hashes[words.first[text] + start].view(np.int64)),
-            ], names=["doc_id", "row_key", "start", "window"])
+                pa.array(window[begins].view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(np.r_[begins, len(start)].astype(np.int32)), places),
+            ], names=["doc_id", "row_key", "window", "spans"])
 
 
 def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     """Runs of windows that also start in a document with a smaller ``doc_id``.
 
-    Returns ``doc_id``, ``row_key``, ``start`` (first word), ``windows`` (how many consecutive
-    windows) and ``source_id``, the smallest id that holds them. Rows without an id neither
-    serve as a source nor have one.
+    Returns ``doc_id``, ``row_key``, ``spans`` and ``source_id``, the smallest id that holds
+    them. A span has ``start`` (first word) and ``windows`` (how many consecutive windows);
+    spans in one row are places of the same words. Rows without an id neither serve as a source
+    nor have one.
     """
     texts = documents.select("doc_id", "text", row_key().alias("row_key"))
     # Saved, since both the aggregation and the join read them.
@@ -108,19 +116,19 @@ def repeated_spans(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     # Of a straight path, only the copies go on; the document that it comes from keeps it.
     found = paths.join(shared, F.expr("anchor = shared_anchor and (branches or source_id < doc_id)"))
     straight = found.where("not branches").select(
-        "doc_id", "row_key", "start", "windows", "source_id")
+        "doc_id", "row_key", F.array(F.struct("start", "windows")).alias("spans"), "source_id")
 
     branching = found.where("branches").groupBy("doc_id", "row_key").agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
     # Left joins shuffle the texts alike here and in remove_repeats, so Spark does it once.
     windows = texts.join(branching, ["doc_id", "row_key"], "left").select(
         "doc_id", "row_key", "text", "spans").mapInArrow(
-        lambda batches: _windows(batches, width), "doc_id bigint, row_key bigint, start int, window bigint")
+        lambda batches: _windows(batches, width), "doc_id bigint, row_key bigint, window bigint, spans array<struct<start int, windows int>>")
     sources = windows.groupBy("window").agg(
         F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")).where("source_id < last_id")
     sources = spread(sources.drop("last_id").withColumnRenamed("window", "shared_window"))
     single = windows.join(sources, F.expr("window = shared_window and source_id < doc_id")).select(
-        "doc_id", "row_key", "start", F.lit(1).alias("windows"), "source_id")
+        "doc_id", "row_key", "spans", "source_id")
     return straight.unionByName(single)
 
 
@@ -166,7 +174,7 @@ def remove_repeats(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame
     """
     documents = documents.drop("n_words", "n_removed")
     spans = repeated_spans(documents, width).groupBy("doc_id", "row_key").agg(
-        F.collect_list(F.struct("start", "windows")).alias("spans"))
+        F.flatten(F.collect_list("spans")).alias("spans"))
     # Other columns travel as one, so that their names can't clash with those of this join.
     others = [name for name in documents.columns if name not in ("doc_id", "text")]
     packed = documents.select("doc_id", "text", *([F.struct(*map(quoted, others)).alias("others")] if others else []))

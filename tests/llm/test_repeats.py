@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from quayside.llm.repeats import remove_repeats
+from quayside.llm.repeats import remove_repeats, repeated_spans
 
 SCHEMA = "doc_id bigint, text string, lang string"
 
@@ -75,3 +75,26 @@ def test_columns_named_like_those_of_the_join(spark):
     rows = [(i, "k", text, 1, 2, 3, 4, None) for i in (1, 2)]
     got = remove_repeats(spark.createDataFrame(rows, names)).orderBy("doc_id").collect()
     assert [tuple(r) for r in got] == [(*rows[0], 60, 0), (2, "k", "", 1, 2, 3, 4, None, 60, 60)]
+
+
+def test_phrase_said_over_and_over_is_one_span(spark):
+    rows = [(i, "is onhe. " * 300, "en") for i in (1, 2, 3)]
+    got = repeated_spans(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.spans, r.source_id) for r in got] == [(2, [(0, 551)], 1), (3, [(0, 551)], 1)]
+
+
+def test_equal_windows_of_a_text_are_compared_once(spark):
+    rows = [(i, "is onhe. " * n, "en") for i, n in ((1, 300), (2, 200))]
+    got = repeated_spans(spark.createDataFrame(rows, SCHEMA)).collect()
+    places = sorted(sorted(s.start for s in r.spans) for r in got)
+    assert places == [list(range(0, 351, 2)), list(range(1, 351, 2))]
+
+
+def test_repeated_phrases_that_differ_only_in_the_middle(spark):
+    rows = []
+    for k in range(100):
+        phrase = " ".join(f"w{k}.{i}" for i in range(12))
+        same = f"{phrase} and " * 4
+        rows += [(2 * k + i, f"{same}{phrase} {middle} {same}", "en") for i, middle in enumerate(("one", "two"))]
+    got = remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, words(r.text)) for r in got), key=repr) == plain(rows, 50)
